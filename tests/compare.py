@@ -46,11 +46,11 @@ def norm(v):
 
 def _key(v):
     if isinstance(v, tuple):
-        return tuple(_key(x) for x in v)
+        return ("t", tuple(_key(x) for x in v))
     if isinstance(v, float):
-        return ("f", round(v, 6) if not math.isnan(v) else "nan")
+        return ("f", "nan" if math.isnan(v) else f"{round(v, 6):.6f}")
     if v is None:
-        return ("0",)
+        return ("0", "")
     return ("v", str(v))
 
 
