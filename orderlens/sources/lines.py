@@ -205,7 +205,7 @@ def _object_problem(o: Column) -> Column:
 
     return (
         F.when(~F.call_function("schema_of_variant", o).rlike(_OBJECT), F.lit("not a JSON object"))
-        .when(wrong("$.id_pedido", "^(STRING|TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*)$"), F.lit("id_pedido has a wrong type"))
+        .when(wrong("$.id_pedido", "^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"), F.lit("id_pedido has a wrong type"))
         .when(wrong("$.forma_pagamento", _STRING), F.lit("forma_pagamento is not text"))
         .when(wrong("$.valor_pagamento", _NUMBER), F.lit("valor_pagamento is not a number"))
         .when(wrong("$.status", _BOOLEAN), F.lit("status is not a boolean"))
