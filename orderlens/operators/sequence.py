@@ -69,10 +69,13 @@ def ordered_scan(
     for c in running:
         d = d.withColumn(f"_in_{c}", F.sum(c).over(inclusive))
 
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    # The bucket summary reads the numbered rows (row count = greatest row number,
+    # last row = the one with it), so it is computed from the same shuffle as the
+    # per-row window: Spark reuses that exchange instead of scanning the input again.
+    aggs = [F.max("_rn").alias("_n")]
     if carry:
-        aggs.append(F.max(F.struct(*[F.col(c) for c in order_cols], carried.alias("_c"))).alias("_last"))
-    aggs += [F.sum(c).alias(f"_tot_{c}") for c in running]
+        aggs.append(F.max(F.struct(F.col("_rn"), carried.alias("_c"))).alias("_last"))
+    aggs += [F.max(F.struct(F.col("_rn"), F.col(f"_in_{c}").alias("_v"))).getField("_v").alias(f"_tot_{c}") for c in running]
     summary = d.groupBy(*part).agg(*aggs)
     # One row per (key, bucket): bounded by the time span, not by the rows.
     wb = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)

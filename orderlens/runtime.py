@@ -46,6 +46,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the committed state versions in ``folder``, ascending."""
     fs, p, jvm = _fs(spark, folder)

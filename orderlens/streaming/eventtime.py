@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.predicates import is_declined
 from orderlens.functions.timeutil import parse_feed_time
-from orderlens.runtime import latest_state, read_state, write_state
+from orderlens.runtime import latest_state, path_exists, read_state, write_state
 from orderlens.sources.schemas import PAYMENT_IDENTITY
 from orderlens.streaming.sources import run_to_end
 
@@ -85,10 +85,16 @@ def windowed_decline_counts(
     Windows are ``[k * window, (k + 1) * window)`` from the epoch.  A row is
     late when its window ends at or before its delivery's watermark; late rows
     are appended to the audit table at ``audit_path`` (with ``processado_em``
-    and the missed ``marca_d_agua``) instead of being counted.  The window
-    counts are state versions under ``state_folder/counts``.
+    and the missed ``marca_d_agua``) instead of being counted.
+
+    Only open windows stay in the state (``state_folder/counts``): once a
+    window ends at or before the next watermark no row can reach it any more,
+    so it is appended to ``state_folder/closed`` and dropped from the state.
+    The state therefore holds about ``lateness`` worth of windows, however
+    long the stream runs.
     """
     counts_dir = f"{state_folder}/counts"
+    closed_dir = f"{state_folder}/closed"
     mark_dir = f"{state_folder}/watermark"
     payment_cols = payments.columns
 
@@ -118,8 +124,15 @@ def windowed_decline_counts(
             .groupBy("janela_inicio", "forma_pagamento")
             .agg(F.sum("tentativas").cast("long").alias("tentativas"), F.sum("recusadas").cast("long").alias("recusadas"))
         )
-        write_state(merged, counts_dir, batch_id)
-        write_state(_batch_max(batch, prior_max), mark_dir, batch_id)
+        new_max = _batch_max(batch, prior_max)
+        horizon = new_max.select((F.col("max_event") - F.expr(f"INTERVAL {lateness_seconds} SECONDS")).alias("_h"))
+        ends = F.col("janela_inicio") + F.expr(f"INTERVAL {window_seconds} SECONDS")
+        tagged = merged.crossJoin(F.broadcast(horizon)).withColumn("_closed", F.coalesce(ends <= F.col("_h"), F.lit(False)))
+        tagged = tagged.drop("_h").persist()
+        tagged.where("_closed").drop("_closed").write.mode("overwrite").parquet(f"{closed_dir}/lote={batch_id}")
+        write_state(tagged.where(~F.col("_closed")).drop("_closed"), counts_dir, batch_id)
+        write_state(new_max, mark_dir, batch_id)
+        tagged.unpersist()
         batch.unpersist()
 
     writer = payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
@@ -127,8 +140,13 @@ def windowed_decline_counts(
 
 
 def read_window_counts(spark: SparkSession, state_folder: str) -> DataFrame:
-    """The current window counts of :func:`windowed_decline_counts`."""
-    return latest_state(spark, f"{state_folder}/counts", _empty(spark, COUNT_SCHEMA))
+    """The current window counts of :func:`windowed_decline_counts`: closed and open windows."""
+    open_windows = latest_state(spark, f"{state_folder}/counts", _empty(spark, COUNT_SCHEMA))
+    closed = f"{state_folder}/closed"
+    if not path_exists(spark, closed):
+        return open_windows
+    done = spark.read.schema(COUNT_SCHEMA).parquet(closed)
+    return done.select(*COUNT_SCHEMA.fieldNames()).unionByName(open_windows)
 
 
 def read_late_audit(spark: SparkSession, audit_path: str, schema: T.StructType) -> DataFrame:
