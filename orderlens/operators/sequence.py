@@ -45,6 +45,7 @@ def ordered_scan(
     position: str = "_pos",
     prev_prefix: str = "_prev_",
     run_prefix: str = "_run_",
+    totals: bool = False,
 ) -> DataFrame:
     """Add per-key position, previous-row values and running sums.
 
@@ -55,7 +56,9 @@ def ordered_scan(
 
     Adds ``position`` (1-based rank in the key), ``prev_prefix + c`` for each
     column in ``carry`` (NULL for a key's first row) and ``run_prefix + c`` for
-    each numeric column in ``running`` (inclusive running sum).
+    each numeric column in ``running`` (inclusive running sum).  With
+    ``totals`` also ``_all_<c>``, the key's grand total of each running column,
+    taken from the bucket summary.
     """
     b = "_bucket"
     part = [*keys, b]
@@ -84,6 +87,9 @@ def ordered_scan(
     if carry:
         sel.append(F.lag("_last").over(wb).getField("_c").alias("_prev_last"))
     sel += [F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in running]
+    if totals:
+        whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
+        sel += [F.sum(f"_tot_{c}").over(whole).alias(f"_all_{c}") for c in running]
     summary = summary.select(*sel)
 
     out = d.join(summary, on=part, how="inner").withColumn(position, F.col("_offset") + F.col("_rn"))

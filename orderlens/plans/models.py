@@ -41,10 +41,9 @@ def fraud_score_best_threshold(payments: DataFrame) -> DataFrame:
     hist = labelled.groupBy("t").agg(
         F.count_if(F.col("y")).cast("long").alias("pos"), F.count_if(~F.col("y")).cast("long").alias("neg")
     )
-    # One row: the totals every candidate needs (a single-row broadcast).
-    totals = labelled.agg(F.count_if(F.col("y")).alias("P"), F.count_if(~F.col("y")).alias("N"))
-    scanned = ordered_scan(hist, [], ["t"], F.floor(F.col("t") * SCORE_BUCKETS), running=["pos", "neg"])
-    c = scanned.crossJoin(F.broadcast(totals))
+    scanned = ordered_scan(hist, [], ["t"], F.floor(F.col("t") * SCORE_BUCKETS), running=["pos", "neg"], totals=True)
+    # Rows scoring at least t: everything minus the rows strictly below t.
+    c = scanned.withColumnRenamed("_all_pos", "P").withColumnRenamed("_all_neg", "N")
     tp = F.col("P") - (F.col("_run_pos") - F.col("pos"))
     fp = F.col("N") - (F.col("_run_neg") - F.col("neg"))
     fn = F.col("P") - tp

@@ -14,6 +14,8 @@ previous one, so a restart neither loses nor double-counts rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,30 +37,48 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _as_ts(value) -> F.Column:
+    return F.lit(value).cast("timestamp")
+
+
 def with_delivery_watermark(batch: DataFrame, prior_max, lateness_seconds: int) -> DataFrame:
     """Add ``_event`` and ``_watermark`` (NULL for the very first delivery).
 
-    ``prior_max`` is a one-row frame with the greatest event time of earlier
-    batches.  Deliveries inside the batch are ranked by arrival; each sees the
-    running maximum of the deliveries before it.  The window runs over one row
-    per delivery, never over rows.
+    ``prior_max`` is the greatest event time of earlier batches (or None).
+    Deliveries inside the batch are ranked by arrival; each sees the running
+    maximum of the deliveries before it.  That window and the broadcast of its
+    result run over one row per delivery of the batch -- at most the files of
+    one trigger -- never over rows.
     """
     rows = batch.withColumn("_event", parse_feed_time("data_processamento")).where(F.col("_event").isNotNull())
     per_delivery = batch.withColumn("_e", parse_feed_time("data_processamento")).groupBy("recebido_em").agg(
         F.max("_e").alias("_dmax")
     )
     w = Window.orderBy("recebido_em").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_delivery.withColumn("_before", F.max("_dmax").over(w)).crossJoin(F.broadcast(prior_max))
-    top = F.greatest(F.col("_before"), F.col("max_event"))
+    marks = per_delivery.withColumn("_before", F.max("_dmax").over(w))
+    top = F.greatest(F.col("_before"), _as_ts(prior_max))
     marks = marks.select(
         "recebido_em", (top - F.expr(f"INTERVAL {lateness_seconds} SECONDS")).alias("_watermark")
     )
     return rows.join(F.broadcast(marks), "recebido_em")
 
 
-def _batch_max(batch: DataFrame, prior_max: DataFrame) -> DataFrame:
-    e = batch.select(parse_feed_time("data_processamento").alias("_e")).agg(F.max("_e").alias("_m"))
-    return e.crossJoin(prior_max).select(F.greatest("_m", "max_event").alias("max_event"))
+def _read_mark(spark: SparkSession, folder: str, batch_id: int):
+    """The greatest event time seen before batch ``batch_id`` (a one-row state)."""
+    row = read_state(spark, folder, batch_id, spark.createDataFrame([(None,)], _MARK)).first()
+    return row["max_event"] if row is not None else None
+
+
+def _batch_max(spark: SparkSession, batch: DataFrame, prior_max):
+    """The greatest event time after this batch, as a value and as a one-row frame."""
+    m = batch.select(parse_feed_time("data_processamento").alias("_e")).agg(F.max("_e").alias("_m")).first()["_m"]
+    values = [v for v in (m, prior_max) if v is not None]
+    top = max(values) if values else None
+    return top, spark.createDataFrame([(top,)], _MARK)
+
+
+def _minus(value, seconds: int):
+    return None if value is None else value - dt.timedelta(seconds=seconds)
 
 
 COUNT_SCHEMA = T.StructType(
@@ -101,7 +121,7 @@ def windowed_decline_counts(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         prior_counts = read_state(spark, counts_dir, batch_id, _empty(spark, COUNT_SCHEMA))
-        prior_max = read_state(spark, mark_dir, batch_id, spark.createDataFrame([(None,)], _MARK))
+        prior_max = _read_mark(spark, mark_dir, batch_id)
         rows = with_delivery_watermark(batch, prior_max, lateness_seconds)
         start = F.timestamp_seconds(F.floor(F.unix_seconds("_event") / window_seconds) * window_seconds)
         rows = rows.withColumn("_start", start)
@@ -124,14 +144,13 @@ def windowed_decline_counts(
             .groupBy("janela_inicio", "forma_pagamento")
             .agg(F.sum("tentativas").cast("long").alias("tentativas"), F.sum("recusadas").cast("long").alias("recusadas"))
         )
-        new_max = _batch_max(batch, prior_max)
-        horizon = new_max.select((F.col("max_event") - F.expr(f"INTERVAL {lateness_seconds} SECONDS")).alias("_h"))
+        new_max, mark = _batch_max(spark, batch, prior_max)
+        horizon = _as_ts(_minus(new_max, lateness_seconds))
         ends = F.col("janela_inicio") + F.expr(f"INTERVAL {window_seconds} SECONDS")
-        tagged = merged.crossJoin(F.broadcast(horizon)).withColumn("_closed", F.coalesce(ends <= F.col("_h"), F.lit(False)))
-        tagged = tagged.drop("_h").persist()
+        tagged = merged.withColumn("_closed", F.coalesce(ends <= horizon, F.lit(False))).persist()
         tagged.where("_closed").drop("_closed").write.mode("overwrite").parquet(f"{closed_dir}/lote={batch_id}")
         write_state(tagged.where(~F.col("_closed")).drop("_closed"), counts_dir, batch_id)
-        write_state(new_max, mark_dir, batch_id)
+        write_state(mark, mark_dir, batch_id)
         tagged.unpersist()
         batch.unpersist()
 
@@ -194,7 +213,7 @@ def dedupe_payment_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         seen = read_state(spark, keys_dir, batch_id, _empty(spark, key_schema))
-        prior_max = read_state(spark, mark_dir, batch_id, spark.createDataFrame([(None,)], _MARK))
+        prior_max = _read_mark(spark, mark_dir, batch_id)
         rows = with_delivery_watermark(batch, prior_max, lateness_seconds)
         kept = rows.where(F.col("_watermark").isNull() | (F.col("_event") > F.col("_watermark")))
         kept = kept.withColumn("_key", F.struct(*[F.col(c) for c in PAYMENT_IDENTITY]))
@@ -205,12 +224,12 @@ def dedupe_payment_stream(
         )
         emitted = first.select("_key", "_event", F.col("_f._row").alias("_row"))
         emitted.select("_row.*").write.mode("overwrite").parquet(f"{sink_path}/lote={batch_id}")
-        new_max = _batch_max(batch, prior_max)
-        horizon = new_max.select((F.col("max_event") - F.expr(f"INTERVAL {lateness_seconds} SECONDS")).alias("_h"))
-        state = seen.unionByName(emitted.select("_key", "_event")).crossJoin(F.broadcast(horizon))
-        state = state.where(F.col("_h").isNull() | (F.col("_event") > F.col("_h"))).drop("_h")
+        new_max, mark = _batch_max(spark, batch, prior_max)
+        horizon = _as_ts(_minus(new_max, lateness_seconds))
+        state = seen.unionByName(emitted.select("_key", "_event"))
+        state = state.where(horizon.isNull() | (F.col("_event") > horizon))
         write_state(state, keys_dir, batch_id)
-        write_state(new_max, mark_dir, batch_id)
+        write_state(mark, mark_dir, batch_id)
         batch.unpersist()
 
     writer = payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
