@@ -33,46 +33,57 @@ def declined_legit_report(spark: SparkSession, folder: str, year: int = DEFAULT_
 
 
 def filter_declined(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment attempts the provider declined, every column unchanged."""
     return filters.filter_declined(tables.payments(spark, folder))
 
 
 def filter_not_fraud(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment attempts the fraud check judged legitimate."""
     return filters.filter_not_fraud(tables.payments(spark, folder))
 
 
 def filter_declined_legitimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment attempts declined although judged legitimate: the report's payments."""
     return filters.filter_declined_legitimate(tables.payments(spark, folder))
 
 
 def filter_order_year(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Order rows created in UTC calendar year ``year``."""
     return filters.filter_order_year(tables.orders(spark, folder), year)
 
 
 def derive_order_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order row priced: ``valor_total`` = unit price x quantity."""
     return columns.derive_order_total(tables.orders(spark, folder))
 
 
 def join_orders_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (order row, payment row) pair with the same exact id, lineage dropped."""
     return joins.join_orders_payments(tables.orders(spark, folder), tables.payments(spark, folder))
 
 
 def project_report_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order/payment pair in the five report columns, unfiltered."""
     return report.project_report_columns(tables.orders(spark, folder), tables.payments(spark, folder))
 
 
 def sort_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order/payment pair in report columns, sorted by state, method, order time."""
     return report.sort_report(project_report_columns(spark, folder))
 
 
 def parse_processing_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment processing times parsed as UTC instants (NULL when malformed)."""
     return columns.parse_processing_time(tables.payments(spark, folder))
 
 
 def order_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The UTC calendar year of every order's creation time."""
     return columns.order_year(tables.orders(spark, folder))
 
 
 def order_amounts_as_double(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit price and quantity of every order row as doubles."""
     return columns.order_amounts_as_double(tables.orders(spark, folder))
 
 
@@ -87,10 +98,12 @@ def write_orders_parquet(spark: SparkSession, folder: str, target: str | None =
 
 
 def parse_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order rows from the raw lines of delivered order CSV files."""
     return raw_lines.parse_order_lines(tables.order_lines(spark, folder))
 
 
 def parse_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed payment rows from the raw lines of delivered payment JSON files."""
     return raw_lines.parse_payment_lines(tables.payment_lines(spark, folder))
 
 
@@ -113,6 +126,7 @@ def quarantine_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files the feed globs take, with their line counts."""
     return raw_lines.select_feed_files(tables.order_lines(spark, folder), tables.payment_lines(spark, folder))
 
 
@@ -138,6 +152,7 @@ def validate_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One current version per order id, from the latest delivered file."""
     return versions.current_orders(tables.orders(spark, folder))
 
 
@@ -149,6 +164,7 @@ def dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_correction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field change between consecutive delivered versions of an order."""
     return versions.order_correction_history(tables.orders(spark, folder))
 
 
@@ -156,26 +172,32 @@ def order_correction_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts per column of both feeds, fraud children included."""
     return profiles.column_null_profile(tables.orders(spark, folder), tables.payments(spark, folder))
 
 
 def state_code_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state code spelling with its frequency and validity."""
     return profiles.state_code_profile(tables.orders(spark, folder))
 
 
 def payment_method_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment method spelling with its frequency and whether it is canonical."""
     return profiles.payment_method_profile(tables.payments(spark, folder))
 
 
 def order_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order file: rows, missing ids and times, repeats and lateness."""
     return profiles.order_file_profile(tables.orders(spark, folder))
 
 
 def payment_file_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment file: rows, unparsed times, time range and lag to arrival."""
     return profiles.payment_file_lag(tables.payments(spark, folder))
 
 
 def late_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows that arrived more than a day after processing."""
     return payment_views.late_payments(tables.payments(spark, folder))
 
 
@@ -192,38 +214,47 @@ def _report_rows_with(spark: SparkSession, folder: str, year: int, fields: list[
 
 
 def declined_legit_by_state(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report rows, distinct orders and money per state."""
     return report_views.declined_legit_by_state(_report_rows(spark, folder, year))
 
 
 def declined_legit_by_method(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report rows, distinct orders and money per payment method."""
     return report_views.declined_legit_by_method(_report_rows(spark, folder, year))
 
 
 def declined_legit_by_month(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report rows, distinct orders and money per UTC month of order creation."""
     return report_views.declined_legit_by_month(_report_rows(spark, folder, year))
 
 
 def declined_legit_by_product(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report rows, distinct orders and money per product."""
     return report_views.declined_legit_by_product(_report_rows_with(spark, folder, year, ["PRODUTO"]))
 
 
 def top_customers_declined_legit(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The ten customers with the most orders in the report."""
     return report_views.top_customers_declined_legit(_report_rows_with(spark, folder, year, ["ID_CLIENTE"]))
 
 
 def declined_legit_state_method_cube(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report rows and money at every level of (state, method)."""
     return report_views.declined_legit_state_method_cube(_report_rows(spark, folder, year))
 
 
 def declined_legit_orders(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One row per affected order version, with attempts and methods."""
     return report_views.declined_legit_orders(_report_rows(spark, folder, year))
 
 
 def declined_legit_report_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Report counts for every UTC order year."""
     return report_views.declined_legit_report_all_years(tables.orders(spark, folder), tables.payments(spark, folder))
 
 
 def approx_top_products_declined_legit(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The top 20 products by report rows."""
     return sketches.approx_top_products(_report_rows_with(spark, folder, year, ["PRODUTO"]))
 
 
@@ -231,54 +262,67 @@ def approx_top_products_declined_legit(spark: SparkSession, folder: str, year: i
 
 
 def decline_rate_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Approval and decline rates per payment method spelling."""
     return payment_views.decline_rate_by_method(tables.payments(spark, folder))
 
 
 def fraud_rate_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud flag rate and mean risk score per payment method spelling."""
     return payment_views.fraud_rate_by_method(tables.payments(spark, folder))
 
 
 def attempts_per_order_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many order ids have each number of payment attempts."""
     return payment_views.attempts_per_order_histogram(tables.payments(spark, folder))
 
 
 def fraud_score_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts whose fraud flag contradicts the risk score."""
     return payment_views.fraud_score_disagreement(tables.payments(spark, folder))
 
 
 def daily_payment_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved and declined attempts and approved amount per UTC day and method."""
     return payment_views.daily_payment_volume(tables.payments(spark, folder))
 
 
 def running_approved_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved amount per UTC day with its running total."""
     return payment_views.running_approved_amount(tables.payments(spark, folder))
 
 
 def payment_outcome_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order id: attempts, outcomes, first and last attempt, ended approved."""
     return payment_views.payment_outcome_per_order(tables.payments(spark, folder))
 
 
 def recovered_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids with a declined-legitimate attempt that were approved at some attempt."""
     return payment_views.recovered_orders(tables.payments(spark, folder))
 
 
 def time_to_first_approval(spark: SparkSession, folder: str) -> DataFrame:
+    """Per approved order id: time from first attempt to first approval."""
     return payment_views.time_to_first_approval(tables.payments(spark, folder))
 
 
 def payment_retry_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's attempts split into sessions at quiet gaps over 30 minutes."""
     return payment_views.payment_retry_sessions(tables.payments(spark, folder))
 
 
 def card_testing_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids with at least five declines within one hour."""
     return payment_views.card_testing_suspects(tables.payments(spark, folder))
 
 
 def first_attempt_approval_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """How often an order's first attempt succeeds, per method of that attempt."""
     return payment_views.first_attempt_approval_by_method(tables.payments(spark, folder))
 
 
 def method_switch_after_decline(spark: SparkSession, folder: str) -> DataFrame:
+    """Method transitions after a declined attempt and how often they succeed."""
     return payment_views.method_switch_after_decline(tables.payments(spark, folder))
 
 
@@ -290,38 +334,47 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders without any payment attempt."""
     return order_views.unpaid_orders(_current(spark, folder), tables.payments(spark, folder))
 
 
 def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows whose order id was never delivered."""
     return order_views.orphan_payments(tables.payments(spark, folder), tables.orders(spark, folder))
 
 
 def lost_sales_by_state(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Orders of ``year`` with a legitimate decline and no approval, per state."""
     return order_views.lost_sales_by_state(_current(spark, folder), tables.payments(spark, folder), year)
 
 
 def approved_amount_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders whose approved amount differs from the order total."""
     return order_views.approved_amount_mismatch(_current(spark, folder), tables.payments(spark, folder))
 
 
 def decline_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Decline rate of attempts per state of their current order."""
     return order_views.decline_rate_by_state(_current(spark, folder), tables.payments(spark, folder))
 
 
 def customer_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: orders, spend, paid orders, legitimate declines, first order."""
     return order_views.customer_payment_summary(_current(spark, folder), tables.payments(spark, folder))
 
 
 def customer_order_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's orders numbered in time, flagged after legitimate declines."""
     return order_views.customer_order_sequence(_current(spark, folder), tables.payments(spark, folder))
 
 
 def payments_before_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts processed before their current order was created."""
     return order_views.payments_before_order(_current(spark, folder), tables.payments(spark, folder))
 
 
 def payment_delay_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median seconds from order creation to processing, per method."""
     pairs = order_views.payment_delays(_current(spark, folder), tables.payments(spark, folder))
     return payment_views.payment_delay_by_method(pairs)
 
@@ -330,18 +383,22 @@ def payment_delay_by_method(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per state spelling."""
     return sketches.approx_distinct_customers_by_state(tables.orders(spark, folder))
 
 
 def approx_fraud_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of the risk score per method."""
     return sketches.approx_fraud_score_quantiles(tables.payments(spark, folder))
 
 
 def approx_daily_paid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct approved order ids per UTC day."""
     return sketches.approx_daily_paid_orders(tables.payments(spark, folder))
 
 
 def approx_median_order_total_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median current order total per state."""
     return sketches.approx_median_order_total_by_state(_current(spark, folder))
 
 
@@ -349,18 +406,22 @@ def approx_median_order_total_by_state(spark: SparkSession, folder: str) -> Data
 
 
 def fraud_score_best_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk-score threshold that best reproduces the fraud flag (F1)."""
     return models.fraud_score_best_threshold(tables.payments(spark, folder))
 
 
 def fraud_flag_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud probability for attempts from 2025-07-01, learned on older attempts."""
     return models.fraud_flag_model(tables.payments(spark, folder))
 
 
 def approval_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Approval probability for recent attempts, learned on older attempts."""
     return models.approval_propensity_model(tables.payments(spark, folder), _current(spark, folder))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers clustered into segments by spend, frequency, methods and declines."""
     return models.customer_segments(_current(spark, folder), tables.payments(spark, folder))
 
 
