@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import order_total
 from orderlens.functions.predicates import is_approved, is_declined, is_declined_legitimate
 from orderlens.functions.timeutil import parse_feed_time, seconds_between, utc_instant
-from orderlens.operators.sequence import ordered_scan
+from orderlens.operators.sequence import day_bucket, ordered_scan
+from orderlens.sources.schemas import PAYMENT_COLUMNS
 
 # Attempts processed before this instant train the models; later ones are scored.
 DEFAULT_SPLIT = "2025-07-01T00:00:00"
@@ -115,12 +116,15 @@ def approval_propensity_model(payments: DataFrame, current: DataFrame, split: st
     """Chance that an attempt is approved, from method, amount, time and order features.
 
     Attempts with a known status and a parseable time are joined to their
-    current order (state, total, quantity, time since creation); attempts
-    before ``split`` train a logistic regression and later ones are scored.
-    Output: id, processing time, method, actual status and
-    ``probabilidade_aprovacao``.
+    current order (state, total, quantity, time since creation) and numbered
+    within their order id by a skew-safe bucketed scan (retry number, whether
+    the previous attempt was declined).  Attempts before ``split`` train a
+    logistic regression and later ones are scored.  Output: id, processing
+    time, method, actual status and ``probabilidade_aprovacao``.
     """
     p = _payment_features(payments).where(F.col("status").isNotNull() & F.col("_t").isNotNull())
+    p = p.withColumn("_flag", F.coalesce(F.col("avaliacao_fraude.fraude").cast("double"), F.lit(0.5)))
+    p = p.withColumn("_seq", F.xxhash64(*PAYMENT_COLUMNS, "arquivo"))
     o = current.select(
         F.col("ID_PEDIDO").alias("_oid"),
         F.col("DATA_CRIACAO").alias("_created"),
@@ -128,16 +132,32 @@ def approval_propensity_model(payments: DataFrame, current: DataFrame, split: st
         F.col("QUANTIDADE").cast("double").alias("_qty"),
     )
     j = p.join(o, p["id_pedido"] == o["_oid"], "left")
+    with_id = ordered_scan(
+        j.where(F.col("id_pedido").isNotNull()),
+        ["id_pedido"],
+        ["_t", "_seq"],
+        day_bucket("_t"),
+        carry=["status"],
+    )
+    no_id = j.where(F.col("id_pedido").isNull()).withColumn("_pos", F.lit(1)).withColumn("_prev_status", F.lit(None).cast("boolean"))
+    j = with_id.unionByName(no_id)
     delay = seconds_between("_created", "_t") / 3600.0
+    ratio = F.coalesce(F.col("valor_pagamento") / F.when(F.col("_total") != 0, F.col("_total")), F.lit(1.0))
     j = j.select(
         "*",
         F.col("_oid").isNull().cast("double").alias("_no_order"),
         F.log1p(F.abs(F.coalesce(F.col("_total"), F.lit(0.0)))).alias("_log_total"),
         F.coalesce(F.col("_qty"), F.lit(0.0)).alias("_qty0"),
         F.log1p(F.greatest(F.coalesce(delay, F.lit(0.0)), F.lit(0.0))).alias("_log_delay"),
+        F.least(F.greatest(ratio, F.lit(-5.0)), F.lit(5.0)).alias("_ratio"),
+        F.log(F.col("_pos").cast("double")).alias("_log_pos"),
+        (F.col("_prev_status") == F.lit(False)).cast("double").alias("_after_decline"),
         F.col("status").cast("double").alias("_y"),
-    )
-    features = ["_score", "_no_score", "_log_amount", "_negative", "_hour", "_no_order", "_log_total", "_qty0", "_log_delay"]
+    ).fillna(0.0, subset=["_after_decline"])
+    features = [
+        "_score", "_no_score", "_flag", "_log_amount", "_negative", "_hour", "_no_order",
+        "_log_total", "_qty0", "_log_delay", "_ratio", "_log_pos", "_after_decline",
+    ]
     cut = utc_instant(split)
     fitted = _classifier(features, "_y").fit(j.where(F.col("_t") < cut))
     scored = fitted.transform(j.where(F.col("_t") >= cut))
