@@ -29,6 +29,9 @@ from orderlens.streaming.sources import run_to_end
 WINDOW_SECONDS = 600
 COUNT_LATENESS_SECONDS = 3600
 DEDUPE_LATENESS_SECONDS = 24 * 3600
+# Deliveries of one micro-batch whose watermarks may be broadcast (two
+# timestamps each, so this bounds the broadcast at about 16 MB).
+MAX_BROADCAST_DELIVERIES = 1_000_000
 
 _MARK = T.StructType([T.StructField("max_event", T.TimestampType(), True)])
 
@@ -46,9 +49,11 @@ def with_delivery_watermark(batch: DataFrame, prior_max, lateness_seconds: int)
 
     ``prior_max`` is the greatest event time of earlier batches (or None).
     Deliveries inside the batch are ranked by arrival; each sees the running
-    maximum of the deliveries before it.  That window and the broadcast of its
-    result run over one row per delivery of the batch -- at most the files of
-    one trigger -- never over rows.
+    maximum of the deliveries before it.  That window runs over one row per
+    delivery of the batch, never over rows.  The per-delivery marks are
+    broadcast to the rows only when their count is under
+    ``MAX_BROADCAST_DELIVERIES``; a larger backlog is joined by a shuffle,
+    where adaptive execution splits deliveries with many rows.
     """
     rows = batch.withColumn("_event", parse_feed_time("data_processamento")).where(F.col("_event").isNotNull())
     per_delivery = batch.withColumn("_e", parse_feed_time("data_processamento")).groupBy("recebido_em").agg(
@@ -60,7 +65,8 @@ def with_delivery_watermark(batch: DataFrame, prior_max, lateness_seconds: int)
     marks = marks.select(
         "recebido_em", (top - F.expr(f"INTERVAL {lateness_seconds} SECONDS")).alias("_watermark")
     )
-    return rows.join(F.broadcast(marks), "recebido_em")
+    small = per_delivery.count() <= MAX_BROADCAST_DELIVERIES
+    return rows.join(F.broadcast(marks) if small else marks, "recebido_em")
 
 
 def _read_mark(spark: SparkSession, folder: str, batch_id: int):
