@@ -49,13 +49,13 @@ def fraud_score_best_threshold(payments: DataFrame) -> DataFrame:
     fp = F.col("N") - (F.col("_run_neg") - F.col("neg"))
     fn = F.col("P") - tp
     cand = c.select(F.col("t"), tp.alias("tp"), fp.alias("fp"), fn.alias("fn"))
-    cand = cand.withColumn("f1", 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn")))
+    cand = cand.withColumn("f1", F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")))
     best = cand.agg(F.max(F.struct(F.col("f1"), (-F.col("t")).alias("_neg_t"), "t", "tp", "fp", "fn")).alias("b"))
     return best.select(
         F.col("b.t").alias("limiar"),
-        F.col("b.f1").alias("f1"),
-        (F.col("b.tp") / (F.col("b.tp") + F.col("b.fp"))).alias("precisao"),
-        (F.col("b.tp") / (F.col("b.tp") + F.col("b.fn"))).alias("revocacao"),
+        F.col("b.f1").cast("double").alias("f1"),
+        F.try_divide(F.col("b.tp"), F.col("b.tp") + F.col("b.fp")).cast("double").alias("precisao"),
+        F.try_divide(F.col("b.tp"), F.col("b.tp") + F.col("b.fn")).cast("double").alias("revocacao"),
         F.col("b.tp").alias("tp"),
         F.col("b.fp").alias("fp"),
         F.col("b.fn").alias("fn"),
