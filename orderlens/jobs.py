@@ -69,7 +69,8 @@ def project_report_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every order/payment pair in report columns, sorted by state, method, order time."""
-    return report.sort_report(project_report_columns(spark, folder))
+    pairs = report.report_pairs(tables.orders(spark, folder), tables.payments(spark, folder), tiebreak=True)
+    return report.sort_report(pairs)
 
 
 def parse_processing_time(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,21 +30,36 @@ from orderlens.sources.sinks import save_table
 REPORT_ORDER = ["estado", "forma_pagamento", "data_pedido"]
 
 
-def report_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Order/payment pairs shaped into the five report columns, unfiltered."""
+TIE = "_tie"
+# Payment fields that tell one order's attempts apart: their hash breaks ties.
+TIE_COLUMNS = ("data_processamento", "arquivo")
+
+
+def report_pairs(orders: DataFrame, payments: DataFrame, tiebreak: bool = False) -> DataFrame:
+    """Order/payment pairs shaped into the five report columns, unfiltered.
+
+    With ``tiebreak`` a hidden ``_tie`` column (a hash of the payment row) is
+    kept for :func:`sort_report`: one order can hold a large share of all
+    attempts, and its report rows share state, method and order time, so
+    without it a range-partitioned sort would send them all to one task.
+    """
     o = orders.select(
         "ID_PEDIDO",
         "UF",
         order_total().alias("valor_total"),
         F.col("DATA_CRIACAO").cast("timestamp").alias("DATA_CRIACAO"),
     )
-    pairs = pair_orders_payments(o, payments, ["forma_pagamento"])
+    tie_cols = [c for c in TIE_COLUMNS if c in payments.columns]
+    p = payments.withColumn(TIE, F.xxhash64(*tie_cols)) if tiebreak and tie_cols else payments
+    tiebreak = tiebreak and bool(tie_cols)
+    pairs = pair_orders_payments(o, p, ["forma_pagamento", *([TIE] if tiebreak else [])])
     return pairs.select(
         F.col("ID_PEDIDO").alias("id_pedido"),
         F.col("UF").alias("estado"),
         "forma_pagamento",
         "valor_total",
         F.col("DATA_CRIACAO").alias("data_pedido"),
+        *([TIE] if tiebreak else []),
     )
 
 
@@ -54,18 +69,28 @@ def project_report_columns(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def sort_report(report: DataFrame) -> DataFrame:
-    """Global ascending sort by state, method and order time, NULLs first."""
-    return report.orderBy(*[F.col(c).asc_nulls_first() for c in REPORT_ORDER])
+    """Global ascending sort by state, method and order time, NULLs first.
+
+    Rows equal in the three keys may come in any order; when ``report``
+    carries ``_tie`` it refines the order so that such rows can be spread over
+    several sort partitions, and it is dropped from the result.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in REPORT_ORDER]
+    if TIE in report.columns:
+        return report.orderBy(*keys, F.col(TIE)).drop(TIE)
+    return report.orderBy(*keys)
 
 
-def declined_legit_rows(orders: DataFrame, payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def declined_legit_rows(
+    orders: DataFrame, payments: DataFrame, year: int = DEFAULT_YEAR, tiebreak: bool = False
+) -> DataFrame:
     """The report's rows, unordered: the input of every report summary."""
-    return report_pairs(filter_order_year(orders, year), filter_declined_legitimate(payments))
+    return report_pairs(filter_order_year(orders, year), filter_declined_legitimate(payments), tiebreak)
 
 
 def declined_legit_report(orders: DataFrame, payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The declined-legitimate report for ``year``, sorted (see module doc)."""
-    return sort_report(declined_legit_rows(orders, payments, year)).select(*REPORT_COLUMNS)
+    return sort_report(declined_legit_rows(orders, payments, year, tiebreak=True)).select(*REPORT_COLUMNS)
 
 
 def run_report_job(
