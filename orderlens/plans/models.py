@@ -132,15 +132,10 @@ def approval_propensity_model(payments: DataFrame, current: DataFrame, split: st
         F.col("QUANTIDADE").cast("double").alias("_qty"),
     )
     j = p.join(o, p["id_pedido"] == o["_oid"], "left")
-    with_id = ordered_scan(
-        j.where(F.col("id_pedido").isNotNull()),
-        ["id_pedido"],
-        ["_t", "_seq"],
-        day_bucket("_t"),
-        carry=["status"],
-    )
-    no_id = j.where(F.col("id_pedido").isNull()).withColumn("_pos", F.lit(1)).withColumn("_prev_status", F.lit(None).cast("boolean"))
-    j = with_id.unionByName(no_id)
+    # Attempts without an order id share one placeholder key; the bucketed
+    # scan keeps even that large group to a day per task.
+    j = j.withColumn("_kid", F.coalesce(F.col("id_pedido"), F.lit("")))
+    j = ordered_scan(j, ["_kid"], ["_t", "_seq"], day_bucket("_t"), carry=["status"])
     delay = seconds_between("_created", "_t") / 3600.0
     ratio = F.coalesce(F.col("valor_pagamento") / F.when(F.col("_total") != 0, F.col("_total")), F.lit(1.0))
     j = j.select(

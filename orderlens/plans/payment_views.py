@@ -182,20 +182,37 @@ def _attempt_points(payments: DataFrame, where=None) -> DataFrame:
     )
 
 
+def _gap_starts(pts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Flag points with no earlier point of their id within ``gap_seconds``.
+
+    Any such earlier point lies in the point's own gap-sized time bucket or
+    the one before, so each bucket is windowed together with a copy of the
+    previous bucket's points: groups stay one id and two gaps wide.
+    """
+    secs = F.unix_seconds("processado_em")
+    # Each point once in its own bucket and once, as a look-behind copy, in the next.
+    both = (
+        pts.withColumn("_s", secs)
+        .withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("_b", F.floor(F.col("_s") / gap_seconds) + F.col("_shift"))
+        .withColumn("_own", F.col("_shift") == 0)
+        .drop("_shift")
+    )
+    w = Window.partitionBy("id_pedido", "_b").orderBy("_s").rangeBetween(-gap_seconds, -1)
+    near = both.withColumn("_near", F.count(F.lit(1)).over(w)).where("_own")
+    return near.withColumn("_start", F.when(F.col("_near") == 0, 1).otherwise(0)).drop("_s", "_b", "_own", "_near")
+
+
 def payment_retry_sessions(payments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Split each id's attempts into sessions at quiet gaps longer than ``gap_seconds``.
 
     One row per session: ``sessao`` (1, 2, ... in time order), first and last
     attempt time, attempts, and whether any attempt in it was approved.
+    Attempts are first collapsed to distinct (id, time) points; a point opens
+    a session when no point of its id lies within the gap before it, and
+    ``sessao`` is the running count of openings (a bucketed scan per id).
     """
-    pts = _attempt_points(payments)
-    prev = ordered_scan(
-        pts, ["id_pedido"], ["processado_em"], day_bucket("processado_em"), carry=["processado_em"]
-    )
-    gap = seconds_between("_prev_processado_em", "processado_em")
-    starts = prev.withColumn(
-        "_start", F.when(F.col("_prev_processado_em").isNull() | (gap > gap_seconds), 1).otherwise(0)
-    ).drop("_pos", "_prev_processado_em")
+    starts = _gap_starts(_attempt_points(payments), gap_seconds)
     numbered = ordered_scan(
         starts, ["id_pedido"], ["processado_em"], day_bucket("processado_em"), running=["_start"]
     )
@@ -220,10 +237,14 @@ def card_testing_suspects(
     """
     pts = _attempt_points(payments, is_declined())
     secs = F.unix_seconds("processado_em")
-    pts = pts.withColumn("_s", secs).withColumn("_b", F.floor(F.col("_s") / window_seconds))
-    own = pts.withColumn("_own", F.lit(True))
-    ahead = pts.withColumn("_b", F.col("_b") - 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ahead)
+    # Each point once in its own bucket and once, as a look-ahead copy, in the one before.
+    both = (
+        pts.withColumn("_s", secs)
+        .withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(-1))))
+        .withColumn("_b", F.floor(F.col("_s") / window_seconds) + F.col("_shift"))
+        .withColumn("_own", F.col("_shift") == 0)
+        .drop("_shift")
+    )
     w = Window.partitionBy("id_pedido", "_b").orderBy("_s").rangeBetween(0, window_seconds)
     counted = both.withColumn("_reach", F.sum("_k").over(w)).where("_own")
     best = counted.groupBy("id_pedido").agg(
