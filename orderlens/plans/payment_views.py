@@ -316,13 +316,14 @@ def payment_delay_by_method(pairs: DataFrame) -> DataFrame:
     """Per method: paired attempts, mean delay and the median delay (seconds).
 
     ``pairs`` holds ``forma_pagamento`` and ``atraso`` (seconds from order
-    creation to processing).  The median is the value at position
-    ceil(n / 2), exact, from the per-method delay histogram.
+    creation to processing).  One pass over the per-method delay histogram
+    gives the count, the exact sum (for the mean) and the median, the value
+    at position ceil(n / 2).
     """
-    stats = pairs.groupBy("forma_pagamento").agg(
-        F.count(F.lit(1)).alias("pares"), F.avg("atraso").alias("media")
-    )
-    med = value_at_rank(pairs, ["forma_pagamento"], "atraso", F.ceil(F.col("n") / 2), "mediana")
-    return stats.join(med.drop("n"), stats["forma_pagamento"].eqNullSafe(med["forma_pagamento"])).select(
-        stats["forma_pagamento"], "pares", "media", F.col("mediana").cast("double").alias("mediana")
+    med = value_at_rank(pairs, ["forma_pagamento"], "atraso", F.ceil(F.col("n") / 2), "mediana", with_sum=True)
+    return med.select(
+        "forma_pagamento",
+        F.col("n").alias("pares"),
+        (F.col("total") / F.col("n")).alias("media"),
+        F.col("mediana").cast("double").alias("mediana"),
     )
