@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -11,9 +14,19 @@ from orderlens.operators.versions import current_orders
 from orderlens.plans.report import declined_legit_rows
 from orderlens.functions.money import order_total
 from orderlens.sources import tables
+from tests.conftest import data_root
+
+
+ODD = "odd"
+
+
+@pytest.fixture(params=["sf0.01", ODD])
+def any_folder(request):
+    return os.path.join(data_root(), request.param)
 
 
-def test_approx_distinct_customers_within_5_percent(spark, small_folder):
+def test_approx_distinct_customers_within_5_percent(spark, any_folder):
+    small_folder = any_folder
     got = {r.UF: r.clientes for r in jobs.approx_distinct_customers_by_state(spark, small_folder).collect()}
     exact = {
         r.UF: r.n
@@ -42,7 +55,8 @@ def _rank_ok(values, v, q, n):
     return v in values and lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-def test_approx_score_quantiles_ranks(spark, small_folder):
+def test_approx_score_quantiles_ranks(spark, any_folder):
+    small_folder = any_folder
     rows = jobs.approx_fraud_score_quantiles(spark, small_folder).collect()
     p = tables.payments(spark, small_folder).where(F.col("avaliacao_fraude.score").isNotNull())
     groups = {}
@@ -56,7 +70,8 @@ def test_approx_score_quantiles_ranks(spark, small_folder):
             assert _rank_ok(vals, v, q, r.n)
 
 
-def test_approx_median_total_ranks(spark, small_folder):
+def test_approx_median_total_ranks(spark, any_folder):
+    small_folder = any_folder
     rows = jobs.approx_median_order_total_by_state(spark, small_folder).collect()
     cur = current_orders(tables.orders(spark, small_folder)).select("UF", order_total().alias("t")).where("t IS NOT NULL")
     groups = {}
@@ -67,7 +82,8 @@ def test_approx_median_total_ranks(spark, small_folder):
         assert r.n == len(groups[r.UF]) and _rank_ok(groups[r.UF], r.mediana, 0.5, r.n)
 
 
-def test_top_products_are_heavy_hitters(spark, small_folder):
+def test_top_products_are_heavy_hitters(spark, any_folder):
+    small_folder = any_folder
     got = {r.PRODUTO: r.linhas for r in jobs.approx_top_products_declined_legit(spark, small_folder).collect()}
     rows = declined_legit_rows(tables.orders(spark, small_folder), tables.payments(spark, small_folder))
     n = rows.count()
