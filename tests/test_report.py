@@ -194,3 +194,26 @@ def test_report_accepts_wall_clock_times(spark):
     out = declined_legit_report(ntz, p, 2025)
     assert dict(out.dtypes)["data_pedido"] == "timestamp"
     assert sorted(r.id_pedido for r in out.collect()) == sorted(r.id_pedido for r in declined_legit_report(o, p, 2025).collect())
+
+
+def test_ordered_queries_never_window_a_whole_key(spark, tiny_folder):
+    # A window partitioned by an order id or customer alone, ordered by time,
+    # would put a hot key's rows in one task; the bucketed scans avoid that.
+    import re
+
+    from orderlens import jobs
+
+    whole_key = re.compile(
+        r"windowspecdefinition\((id_pedido|ID_PEDIDO|ID_CLIENTE)#\d+L?, (processado_em|DATA_CRIACAO|recebido_em|_t)#"
+    )
+    for name in (
+        "payment_retry_sessions",
+        "method_switch_after_decline",
+        "customer_order_sequence",
+        "order_correction_history",
+        "card_testing_suspects",
+        "payment_delay_by_method",
+    ):
+        plan = explain_text(getattr(jobs, name)(spark, tiny_folder))
+        assert "windowspecdefinition" in plan, name
+        assert not whole_key.search(plan), name
