@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators.versions import ORDER_TABLE_COLUMNS
-from orderlens.runtime import latest_state, read_state, write_state
+from orderlens.runtime import committed_versions, path_exists, write_state
 from orderlens.streaming.sources import run_to_end
 
 _FIELDS = [c for c in ORDER_TABLE_COLUMNS if c not in ("ID_PEDIDO", "arquivo", "recebido_em")]
@@ -52,23 +52,51 @@ def file_versions(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_files(spark: SparkSession, orders: DataFrame, state_folder: str, checkpoint: str) -> None:
+# Deltas are folded into a new base every this many micro-batches.
+COMPACT_EVERY = 16
+
+
+def _versions_upto(spark: SparkSession, state_folder: str, schema: T.StructType, upto: int) -> DataFrame:
+    """Base version plus the deltas after it, up to batch ``upto``, merged per id."""
+    base_dir, delta_dir = f"{state_folder}/base", f"{state_folder}/delta"
+    bases = [v for v in committed_versions(spark, base_dir) if v <= upto]
+    base_id = bases[-1] if bases else -1
+    parts = [spark.read.schema(schema).parquet(f"{base_dir}/v={base_id}")] if bases else []
+    if path_exists(spark, delta_dir):
+        deltas = spark.read.parquet(delta_dir)
+        parts.append(deltas.where((F.col("lote") > base_id) & (F.col("lote") <= upto)).select(*schema.fieldNames()))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("ID_PEDIDO").agg(F.max("_v").alias("_v"))
+
+
+def merge_order_files(
+    spark: SparkSession, orders: DataFrame, state_folder: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> None:
     """Merge each arriving order file into the target kept under ``state_folder``.
 
     A file's row replaces the target's row of the same id; an id absent from
     the target is inserted.  Identical rows of one file count once, and an id
     with different rows in one file is removed (kept as a tombstone so that an
     older file arriving late cannot bring it back).  Rows with a NULL id are
-    not merged.  Each batch writes a new target version from the previous one;
-    the stream checkpoint ensures no file is merged twice.
+    not merged.
+
+    Merge-on-read: each micro-batch writes only its own file versions as a
+    delta (``delta/lote=<batch>``, rewritten if the batch re-runs), so a batch
+    costs its own size, not the target's.  Every ``compact_every`` batches the
+    deltas are folded into a new base version.  Readers merge the latest base
+    with the deltas after it, taking per id the newest version.  The stream
+    checkpoint ensures no file is merged twice.
     """
-    empty = spark.createDataFrame([], _target_schema(orders.schema))
+    schema = _target_schema(orders.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        target = read_state(spark, state_folder, batch_id, empty)
-        incoming = file_versions(batch)
-        merged = target.unionByName(incoming).groupBy("ID_PEDIDO").agg(F.max("_v").alias("_v"))
-        write_state(merged, state_folder, batch_id)
+        file_versions(batch).write.mode("overwrite").parquet(f"{state_folder}/delta/lote={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            write_state(_versions_upto(spark, state_folder, schema, batch_id), f"{state_folder}/base", batch_id)
 
     writer = orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     run_to_end(writer)
@@ -76,7 +104,7 @@ def merge_order_files(spark: SparkSession, orders: DataFrame, state_folder: str,
 
 def read_merged_orders(spark: SparkSession, state_folder: str, orders_schema: T.StructType) -> DataFrame:
     """The merged target: one row per order id with every order column."""
-    t = latest_state(spark, state_folder, spark.createDataFrame([], _target_schema(orders_schema)))
+    t = _versions_upto(spark, state_folder, _target_schema(orders_schema), 1 << 62)
     return t.where(F.col("_v._single")).select(
         "ID_PEDIDO",
         *[F.col("_v._row").getField(c).alias(c) for c in _FIELDS],

@@ -115,3 +115,11 @@ def test_stream_join_finds_report_rows(spark, folder):
     got = spark_rows(jobs.stream_order_payment_join(spark, folder))
     full = {tuple(r) for r in spark_rows(jobs.declined_legit_report(spark, folder))}
     assert got and all(tuple(r) in full for r in got)
+
+
+def test_merge_with_compaction(spark, folder, scratch):
+    state, ckpt = os.path.join(scratch, "alvo"), os.path.join(scratch, "ckpt")
+    _two_rounds(spark, folder, "pedidos", scratch, lambda s: merge.merge_order_files(spark, s, state, ckpt, compact_every=2))
+    assert os.path.isdir(os.path.join(state, "base"))
+    merged = merge.read_merged_orders(spark, state, tables.orders(spark, folder).schema)
+    assert_same_rows(spark_rows(merged), spark_rows(current_orders(tables.orders(spark, folder))), "merge")
