@@ -64,6 +64,17 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def _typed_fields(text: Column) -> tuple[dict[str, Column], dict[str, Column]]:
+    """(raw text, typed value) per order column, from a struct of text fields."""
+    raw = {c: _blank_to_null(text.getField(c)) for c in ORDER_COLUMNS}
+    typed = dict(raw)
+    typed["VALOR_UNITARIO"] = F.when(raw["VALOR_UNITARIO"].rlike(PLAIN_DOUBLE), raw["VALOR_UNITARIO"].try_cast("double"))
+    typed["QUANTIDADE"] = F.when(raw["QUANTIDADE"].rlike(PLAIN_INTEGER), raw["QUANTIDADE"].try_cast("bigint"))
+    typed["DATA_CRIACAO"] = parse_feed_time(raw["DATA_CRIACAO"])
+    typed["ID_CLIENTE"] = F.when(raw["ID_CLIENTE"].rlike(PLAIN_INTEGER), raw["ID_CLIENTE"].try_cast("bigint"))
+    return raw, typed
+
+
 def typed_order_fields(text: Column) -> list[Column]:
     """Declared order columns from a struct of text fields (``ORDER_TEXT_SCHEMA``).
 
@@ -72,16 +83,8 @@ def typed_order_fields(text: Column) -> list[Column]:
     exactly ``yyyy-MM-ddTHH:mm:ss`` with a real date, read as UTC.  Text
     fields keep spaces and case as delivered.
     """
-    f = {c: _blank_to_null(text.getField(c)) for c in ORDER_COLUMNS}
-    return [
-        f["ID_PEDIDO"].alias("ID_PEDIDO"),
-        f["PRODUTO"].alias("PRODUTO"),
-        F.when(f["VALOR_UNITARIO"].rlike(PLAIN_DOUBLE), f["VALOR_UNITARIO"].try_cast("double")).alias("VALOR_UNITARIO"),
-        F.when(f["QUANTIDADE"].rlike(PLAIN_INTEGER), f["QUANTIDADE"].try_cast("bigint")).alias("QUANTIDADE"),
-        parse_feed_time(f["DATA_CRIACAO"]).alias("DATA_CRIACAO"),
-        f["UF"].alias("UF"),
-        F.when(f["ID_CLIENTE"].rlike(PLAIN_INTEGER), f["ID_CLIENTE"].try_cast("bigint")).alias("ID_CLIENTE"),
-    ]
+    _, typed = _typed_fields(text)
+    return [typed[c].alias(c) for c in ORDER_COLUMNS]
 
 
 def _order_text(lines: DataFrame, glob: str) -> DataFrame:
@@ -109,21 +112,18 @@ def parse_order_lines(lines: DataFrame, glob: str = ORDER_FEED_GLOB) -> DataFram
 def order_line_problem(texto: Column, fields: Column) -> Column:
     """Short reason a data line breaks the order layout, or NULL when it fits."""
     n = F.size(F.split(texto, _FIELD_SEPARATOR, -1))
-    raw = {c: _blank_to_null(fields.getField(c)) for c in ORDER_COLUMNS}
+    raw, typed = _typed_fields(fields)
 
-    def unparsed(c: str, parsed: Column) -> Column:
-        return raw[c].isNotNull() & parsed.isNull()
+    def unparsed(c: str) -> Column:
+        return raw[c].isNotNull() & typed[c].isNull()
 
-    price = F.when(raw["VALOR_UNITARIO"].rlike(PLAIN_DOUBLE), raw["VALOR_UNITARIO"].try_cast("double"))
-    qty = F.when(raw["QUANTIDADE"].rlike(PLAIN_INTEGER), raw["QUANTIDADE"].try_cast("bigint"))
-    client = F.when(raw["ID_CLIENTE"].rlike(PLAIN_INTEGER), raw["ID_CLIENTE"].try_cast("bigint"))
     return (
         F.when(n != ORDER_FIELD_COUNT, F.format_string("field count %d, expected %d", n, F.lit(ORDER_FIELD_COUNT)))
         .when(raw["ID_PEDIDO"].isNull(), F.lit("empty order id"))
-        .when(unparsed("VALOR_UNITARIO", price), F.lit("price is not a number"))
-        .when(unparsed("QUANTIDADE", qty), F.lit("quantity is not an integer"))
-        .when(unparsed("DATA_CRIACAO", parse_feed_time(raw["DATA_CRIACAO"])), F.lit("creation time is not yyyy-MM-ddTHH:mm:ss"))
-        .when(unparsed("ID_CLIENTE", client), F.lit("customer id is not an integer"))
+        .when(unparsed("VALOR_UNITARIO"), F.lit("price is not a number"))
+        .when(unparsed("QUANTIDADE"), F.lit("quantity is not an integer"))
+        .when(unparsed("DATA_CRIACAO"), F.lit("creation time is not yyyy-MM-ddTHH:mm:ss"))
+        .when(unparsed("ID_CLIENTE"), F.lit("customer id is not an integer"))
     )
 
 
