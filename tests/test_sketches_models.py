@@ -132,3 +132,25 @@ def test_customer_segments_cover_every_customer(spark, small_folder):
     customers = current_orders(tables.orders(spark, small_folder)).where("ID_CLIENTE IS NOT NULL").select("ID_CLIENTE").distinct().count()
     assert seg.count() == customers == seg.select("ID_CLIENTE").distinct().count()
     assert seg.select("segmento").distinct().count() > 1
+
+
+def test_customer_segments_are_compact(spark, small_folder):
+    # k-means should leave much less spread inside segments than around the overall mean.
+    import numpy as np
+
+    pdf = jobs.customer_segments(spark, small_folder).toPandas()
+    x = np.column_stack(
+        [
+            np.log1p(pdf["valor"].clip(lower=0)),
+            np.log1p(pdf["pedidos"]),
+            np.log1p(pdf["recusas_legitimas"]),
+            pdf["share_pix"],
+            pdf["share_cartao"],
+            pdf["share_boleto"],
+            pdf["taxa_recusa"],
+        ]
+    ).astype(float)
+    x = (x - x.mean(axis=0)) / np.where(x.std(axis=0) > 0, x.std(axis=0), 1.0)
+    total = ((x - x.mean(axis=0)) ** 2).sum()
+    within = sum(((x[pdf["segmento"] == k] - x[pdf["segmento"] == k].mean(axis=0)) ** 2).sum() for k in pdf["segmento"].unique())
+    assert within < 0.7 * total
