@@ -81,3 +81,26 @@ def latest_state(spark: SparkSession, folder: str, empty: DataFrame) -> DataFram
 def write_state(df: DataFrame, folder: str, batch: int) -> None:
     """Commit ``df`` as state version ``batch`` (rewritten if the batch re-runs)."""
     df.write.mode("overwrite").parquet(f"{folder}/v={batch}")
+
+
+class StateWriter:
+    """Commits state versions of one folder and prunes the ones it wrote itself.
+
+    Versions older than the newest ``keep`` that this writer committed in the
+    current run are removed after each commit, so a long-running stream keeps
+    a bounded number of copies.  Versions from earlier runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keep: int = 2):
+        self.spark, self.folder, self.keep = spark, folder, keep
+        self.mine: list[int] = []
+
+    def commit(self, df: DataFrame, batch: int) -> None:
+        write_state(df, self.folder, batch)
+        if batch not in self.mine:
+            self.mine.append(batch)
+        self.mine.sort()
+        while len(self.mine) > self.keep:
+            old = self.mine.pop(0)
+            fs, p, _ = _fs(self.spark, f"{self.folder}/v={old}")
+            fs.delete(p, True)

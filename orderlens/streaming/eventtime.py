@@ -9,7 +9,8 @@ receiving them one by one.
 
 State lives in versioned Parquet folders (see :mod:`orderlens.runtime`)
 beside the stream checkpoint: a re-run batch rewrites its own version from the
-previous one, so a restart neither loses nor double-counts rows.
+previous one, so a restart neither loses nor double-counts rows.  Only the two
+newest versions a run wrote are kept.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.predicates import is_declined
 from orderlens.functions.timeutil import parse_feed_time
-from orderlens.runtime import latest_state, path_exists, read_state, write_state
+from orderlens.runtime import StateWriter, latest_state, path_exists, read_state
 from orderlens.sources.schemas import PAYMENT_IDENTITY
 from orderlens.streaming.sources import run_to_end
 
@@ -121,6 +122,7 @@ def windowed_decline_counts(
     """
     counts_dir = f"{state_folder}/counts"
     closed_dir = f"{state_folder}/closed"
+    counts_out, mark_out = StateWriter(spark, counts_dir), StateWriter(spark, f"{state_folder}/watermark")
     mark_dir = f"{state_folder}/watermark"
     payment_cols = payments.columns
 
@@ -155,8 +157,8 @@ def windowed_decline_counts(
         ends = F.col("janela_inicio") + F.expr(f"INTERVAL {window_seconds} SECONDS")
         tagged = merged.withColumn("_closed", F.coalesce(ends <= horizon, F.lit(False))).persist()
         tagged.where("_closed").drop("_closed").write.mode("overwrite").parquet(f"{closed_dir}/lote={batch_id}")
-        write_state(tagged.where(~F.col("_closed")).drop("_closed"), counts_dir, batch_id)
-        write_state(mark, mark_dir, batch_id)
+        counts_out.commit(tagged.where(~F.col("_closed")).drop("_closed"), batch_id)
+        mark_out.commit(mark, batch_id)
         tagged.unpersist()
         batch.unpersist()
 
@@ -208,6 +210,7 @@ def dedupe_payment_stream(
     """
     keys_dir = f"{state_folder}/keys"
     mark_dir = f"{state_folder}/watermark"
+    keys_out, mark_out = StateWriter(spark, keys_dir), StateWriter(spark, mark_dir)
     key_schema = T.StructType(
         [
             T.StructField("_key", T.StructType([payments.schema[c] for c in PAYMENT_IDENTITY]), True),
@@ -234,8 +237,8 @@ def dedupe_payment_stream(
         horizon = _as_ts(_minus(new_max, lateness_seconds))
         state = seen.unionByName(emitted.select("_key", "_event"))
         state = state.where(horizon.isNull() | (F.col("_event") > horizon))
-        write_state(state, keys_dir, batch_id)
-        write_state(mark, mark_dir, batch_id)
+        keys_out.commit(state, batch_id)
+        mark_out.commit(mark, batch_id)
         batch.unpersist()
 
     writer = payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)

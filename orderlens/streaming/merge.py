@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators.versions import ORDER_TABLE_COLUMNS
-from orderlens.runtime import committed_versions, path_exists, write_state
+from orderlens.runtime import StateWriter, committed_versions, path_exists
 from orderlens.streaming.sources import run_to_end
 
 _FIELDS = [c for c in ORDER_TABLE_COLUMNS if c not in ("ID_PEDIDO", "arquivo", "recebido_em")]
@@ -92,11 +92,12 @@ def merge_order_files(
     checkpoint ensures no file is merged twice.
     """
     schema = _target_schema(orders.schema)
+    bases = StateWriter(spark, f"{state_folder}/base")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         file_versions(batch).write.mode("overwrite").parquet(f"{state_folder}/delta/lote={batch_id}")
         if (batch_id + 1) % compact_every == 0:
-            write_state(_versions_upto(spark, state_folder, schema, batch_id), f"{state_folder}/base", batch_id)
+            bases.commit(_versions_upto(spark, state_folder, schema, batch_id), batch_id)
 
     writer = orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     run_to_end(writer)
