@@ -169,6 +169,11 @@ def test_report_job_reads_globs_and_writes_sorted_parts(spark, scratch):
     for part in sorted(glob.glob(os.path.join(out, "part-*.parquet"))):
         ordered += [r.estado for r in spark.read.parquet(part).collect()]
     assert ordered == sorted(ordered)
+    # A second run replaces the earlier output instead of adding to it.
+    run_report_job(
+        spark, f"{scratch}/entrada/pedidos/*.csv.gz", f"{scratch}/entrada/pagamentos/*.json.gz", out, year=2025
+    )
+    assert spark.read.parquet(out).count() == 4
 
 
 def test_report_job_fails_on_empty_glob_without_writing(spark, scratch):
