@@ -19,6 +19,7 @@ from orderlens.functions.money import order_total
 from orderlens.functions.predicates import is_approved, is_declined, is_declined_legitimate
 from orderlens.functions.timeutil import parse_feed_time, seconds_between, utc_instant
 from orderlens.operators.sequence import day_bucket, ordered_scan
+from orderlens.runtime import checkpoint_root
 from orderlens.sources.schemas import PAYMENT_COLUMNS
 
 # Attempts processed before this instant train the models; later ones are scored.
@@ -62,6 +63,18 @@ def fraud_score_best_threshold(payments: DataFrame) -> DataFrame:
     ).where(F.col("limiar").isNotNull())
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write a feature frame once to the shared checkpoint folder and read it from there.
+
+    Fitting a pipeline makes several passes (indexing, scaling, the iterative
+    fit, scoring); without this each pass would recompute the features from
+    the feeds.  ``checkpoint`` also cuts the lineage, so a lost executor
+    recomputes from the written features, not from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _method_key() -> F.Column:
     return F.coalesce(F.upper(F.trim(F.col("forma_pagamento"))), F.lit("?"))
 
@@ -99,7 +112,7 @@ def fraud_flag_model(payments: DataFrame, split: str = DEFAULT_SPLIT) -> DataFra
     method and status; every labelled row from ``split`` on is scored.
     """
     f = _payment_features(payments).where(F.col("avaliacao_fraude.fraude").isNotNull() & F.col("_t").isNotNull())
-    f = f.withColumn("_y", F.col("avaliacao_fraude.fraude").cast("double"))
+    f = _materialized(f.withColumn("_y", F.col("avaliacao_fraude.fraude").cast("double")))
     cut = utc_instant(split)
     pipe = _classifier(["_score", "_no_score", "_log_amount", "_negative", "_status"], "_y")
     fitted = pipe.fit(f.where(F.col("_t") < cut))
@@ -153,6 +166,7 @@ def approval_propensity_model(payments: DataFrame, current: DataFrame, split: st
         "_score", "_no_score", "_flag", "_log_amount", "_negative", "_hour", "_no_order",
         "_log_total", "_qty0", "_log_delay", "_ratio", "_log_pos", "_after_decline",
     ]
+    j = _materialized(j)
     cut = utc_instant(split)
     fitted = _classifier(features, "_y").fit(j.where(F.col("_t") < cut))
     scored = fitted.transform(j.where(F.col("_t") >= cut))
@@ -213,7 +227,7 @@ def customer_segments(current: DataFrame, payments: DataFrame, k: int = SEGMENTS
     Spend and counts enter on a log scale; method shares and the decline rate
     as they are.  Output: the customer features plus ``segmento`` (0..k-1).
     """
-    feats = customer_features(current, payments)
+    feats = _materialized(customer_features(current, payments))
     x = feats.select(
         "*",
         F.log1p(F.greatest(F.col("valor"), F.lit(0.0))).alias("_lv"),
