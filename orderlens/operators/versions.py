@@ -73,11 +73,11 @@ def dedupe_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def _as_text(df: DataFrame, c: str):
-    dt = df.schema[c].dataType.typeName()
-    if dt == "timestamp":
-        return utc_text(F.col(c))
-    return F.col(c).cast("string")
+def _as_text(df: DataFrame, c: str, value):
+    """A field value as text; times as ``yyyy-MM-dd HH:mm:ss`` UTC."""
+    if df.schema[c].dataType.typeName() == "timestamp":
+        return utc_text(value)
+    return value.cast("string")
 
 
 def order_correction_history(orders: DataFrame) -> DataFrame:
@@ -90,16 +90,20 @@ def order_correction_history(orders: DataFrame) -> DataFrame:
     (as text; times as ``yyyy-MM-dd HH:mm:ss`` UTC) and the newer version's
     ``arquivo`` and ``recebido_em``.
     """
-    rows = orders.where(F.col("ID_PEDIDO").isNotNull()).select(*ORDER_TABLE_COLUMNS).distinct()
-    tied = (
-        rows.groupBy("ID_PEDIDO", "recebido_em", "arquivo")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("ID_PEDIDO")
+    # One version per (id, arrival, file); two different rows there make the
+    # id ambiguous, which the scan's per-id total of such versions detects.
+    row = F.struct(*[F.col(c) for c in _VERSION_FIELDS])
+    versions = (
+        orders.where(F.col("ID_PEDIDO").isNotNull())
+        .groupBy("ID_PEDIDO", "recebido_em", "arquivo")
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     )
-    rows = rows.join(tied, "ID_PEDIDO", "left_anti")
-    texts = rows.select(
-        "ID_PEDIDO", "arquivo", "recebido_em", *[_as_text(rows, c).alias(c) for c in _VERSION_FIELDS]
+    texts = versions.select(
+        "ID_PEDIDO",
+        "arquivo",
+        "recebido_em",
+        (~F.col("_lo").eqNullSafe(F.col("_hi"))).cast("long").alias("_tied"),
+        *[_as_text(orders, c, F.col("_hi").getField(c)).alias(c) for c in _VERSION_FIELDS],
     )
     scanned = ordered_scan(
         texts,
@@ -107,7 +111,9 @@ def order_correction_history(orders: DataFrame) -> DataFrame:
         order_cols=["recebido_em", "arquivo"],
         bucket=day_bucket("recebido_em"),
         carry=_VERSION_FIELDS,
-    ).where(F.col("_pos") > 1)
+        running=["_tied"],
+        totals=True,
+    ).where((F.col("_all__tied") == 0) & (F.col("_pos") > 1))
     changes = F.array(
         *[
             F.struct(

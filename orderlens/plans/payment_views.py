@@ -285,21 +285,29 @@ def method_switch_after_decline(payments: DataFrame) -> DataFrame:
 
     Ids with two attempts at the same time are left out (their order is
     unknown).  ``transicoes`` counts pairs, ``aprovadas`` those whose second
-    attempt was approved.
+    attempt was approved.  Attempts are collapsed to (id, time) points; the
+    bucketed scan carries the previous point's method and status and also
+    totals each id's tied points, so tied ids are dropped without a second
+    pass over the attempts.
     """
-    t = timed_payments(payments)
-    tied = t.groupBy("id_pedido", "processado_em").agg(F.count(F.lit(1)).alias("_k")).where("_k > 1").select("id_pedido")
-    clean = t.join(tied.distinct(), "id_pedido", "left_anti").select(
-        "id_pedido", "processado_em", "forma_pagamento", "status"
+    pts = timed_payments(payments).groupBy("id_pedido", "processado_em").agg(
+        F.count(F.lit(1)).alias("_k"),
+        F.first("forma_pagamento").alias("forma_pagamento"),
+        F.first("status").alias("status"),
     )
+    pts = pts.withColumn("_tied", (F.col("_k") > 1).cast("long"))
     scanned = ordered_scan(
-        clean,
+        pts,
         ["id_pedido"],
         ["processado_em"],
         day_bucket("processado_em"),
         carry=["forma_pagamento", "status"],
+        running=["_tied"],
+        totals=True,
+    )
+    pairs = scanned.where(
+        (F.col("_all__tied") == 0) & (F.col("_pos") > 1) & (F.col("_prev_status") == F.lit(False))
     )
-    pairs = scanned.where((F.col("_pos") > 1) & (F.col("_prev_status") == F.lit(False)))
     return pairs.groupBy(F.col("_prev_forma_pagamento").alias("de"), F.col("forma_pagamento").alias("para")).agg(
         F.count(F.lit(1)).alias("transicoes"), _count_if(F.col("status")).alias("aprovadas")
     )
