@@ -22,6 +22,7 @@ from orderlens.streaming import report as stream_report
 from orderlens.streaming.sources import file_stream
 from orderlens.operators.versions import current_orders
 from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import data_root
 
 PIECES = 8
 
@@ -62,9 +63,10 @@ def _two_rounds(spark, folder, name, scratch, run):
     run(file_stream(spark, source, schema, files_per_trigger=2))
 
 
-@pytest.fixture()
-def folder(tiny_folder):
-    return tiny_folder
+@pytest.fixture(params=["sf0.001", "odd"])
+def folder(request):
+    # "odd" holds repeated rows, repeated keys and NULLs.
+    return os.path.join(data_root(), request.param)
 
 
 def test_window_counts_and_late_audit_across_restarts(spark, folder, scratch):
