@@ -72,9 +72,9 @@ def ordered_scan(
     for c in running:
         d = d.withColumn(f"_in_{c}", F.sum(c).over(inclusive))
 
-    # The bucket summary reads the numbered rows (row count = greatest row number,
-    # last row = the one with it), so it is computed from the same shuffle as the
-    # per-row window: Spark reuses that exchange instead of scanning the input again.
+    # Per (key, bucket): row count (greatest row number), the last row's carried
+    # values and the running columns' totals.  The aggregation reads only the
+    # key, order and carried columns, so its extra pass over the input is narrow.
     aggs = [F.max("_rn").alias("_n")]
     if carry:
         aggs.append(F.max(F.struct(F.col("_rn"), carried.alias("_c"))).alias("_last"))
