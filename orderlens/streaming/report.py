@@ -45,23 +45,25 @@ def state_totals(
 ) -> None:
     """Keep per-state report totals current; rewrite the totals table per batch.
 
-    Running state is one row per (state, order id) -- report rows and money --
-    held in Spark's state store under ``checkpoint``.  After every batch the
-    totals (rows, distinct orders, money) are recomputed from that state and
-    the table at ``table_path`` is replaced.  Distinct order counts are exact.
+    Two stateful steps share one query: ``dropDuplicates`` on (state, order id)
+    lets through the first report row of each pair -- its state store is
+    probed per key, so a batch costs its own size -- and a streaming
+    aggregation per state adds up rows and money over all report rows and
+    distinct orders over those first rows.  The aggregation's state is one row
+    per state; after every batch the table at ``table_path`` is replaced by
+    it.  Distinct order counts are exact.
     """
     rows = report_row_stream(payments, orders, year)
-    per_order = rows.groupBy("estado", "id_pedido").agg(
-        F.count(F.lit(1)).alias("linhas"), F.sum("valor_total").alias("valor")
+    every = rows.select("estado", F.lit(1).alias("_row"), F.lit(0).alias("_first"), "valor_total")
+    firsts = rows.dropDuplicates(["estado", "id_pedido"]).select(
+        "estado", F.lit(0).alias("_row"), F.lit(1).alias("_first"), F.lit(None).cast("double").alias("valor_total")
+    )
+    totals = every.unionByName(firsts).groupBy("estado").agg(
+        F.sum("_row").alias("linhas"), F.sum("_first").alias("pedidos"), F.sum("valor_total").alias("valor")
     )
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("estado").agg(
-            F.sum("linhas").alias("linhas"),
-            F.count(F.lit(1)).alias("pedidos"),
-            F.sum("valor").alias("valor"),
-        )
-        totals.write.mode("overwrite").parquet(table_path)
+        batch.write.mode("overwrite").parquet(table_path)
 
-    writer = per_order.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(rewrite)
+    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(rewrite)
     run_to_end(writer)
