@@ -15,16 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint directory (see module doc)."""
+    """The session's shared checkpoint directory (see module doc).
+
+    Also makes sure the SparkContext checkpoints there, so
+    ``DataFrame.checkpoint`` works when the folder was only named in the
+    session configuration.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write state")
-    root = tempfile.mkdtemp(prefix="orderlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write state")
+        root = tempfile.mkdtemp(prefix="orderlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    root = root.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
