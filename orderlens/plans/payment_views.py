@@ -144,30 +144,25 @@ def recovered_orders(payments: DataFrame) -> DataFrame:
 def time_to_first_approval(payments: DataFrame) -> DataFrame:
     """For approved order ids: first attempt, first approval and attempts before it.
 
-    The per-id first approval is an aggregate; counting earlier attempts joins
-    it back on the id, a join whose skewed ids adaptive execution splits.
+    Attempts are collapsed to (id, time) points and a bucketed scan keeps the
+    running attempt count per id; at the first approved point, the attempts
+    strictly before it are that count minus the point's own attempts.  No
+    join on the bare id, so a hot id needs no special handling.
     """
-    t = timed_payments(payments)
+    pts = _attempt_points(payments)
+    scanned = ordered_scan(pts, ["id_pedido"], ["processado_em"], day_bucket("processado_em"), running=["_k"])
+    approved = F.when(F.col("_ok"), F.struct(F.col("processado_em"), (F.col("_run__k") - F.col("_k")).alias("_before")))
     firsts = (
-        t.groupBy("id_pedido")
-        .agg(
-            F.min("processado_em").alias("primeira_tentativa"),
-            F.min(F.when(is_approved(), F.col("processado_em"))).alias("primeira_aprovacao"),
-        )
-        .where(F.col("primeira_aprovacao").isNotNull())
-    )
-    before = (
-        t.select("id_pedido", "processado_em")
-        .join(firsts.select("id_pedido", "primeira_aprovacao"), "id_pedido")
-        .groupBy("id_pedido")
-        .agg(F.count_if(F.col("processado_em") < F.col("primeira_aprovacao")).alias("tentativas_antes"))
+        scanned.groupBy("id_pedido")
+        .agg(F.min("processado_em").alias("primeira_tentativa"), F.min(approved).alias("_fa"))
+        .where(F.col("_fa").isNotNull())
     )
-    return firsts.join(before, "id_pedido").select(
+    return firsts.select(
         "id_pedido",
         "primeira_tentativa",
-        "primeira_aprovacao",
-        seconds_between("primeira_tentativa", "primeira_aprovacao").alias("segundos"),
-        "tentativas_antes",
+        F.col("_fa.processado_em").alias("primeira_aprovacao"),
+        seconds_between("primeira_tentativa", F.col("_fa.processado_em")).alias("segundos"),
+        F.col("_fa._before").alias("tentativas_antes"),
     )
 
 

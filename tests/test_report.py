@@ -218,6 +218,7 @@ def test_ordered_queries_never_window_a_whole_key(spark, tiny_folder):
         "order_correction_history",
         "card_testing_suspects",
         "payment_delay_by_method",
+        "time_to_first_approval",
     ):
         plan = explain_text(getattr(jobs, name)(spark, tiny_folder))
         assert "windowspecdefinition" in plan, name
