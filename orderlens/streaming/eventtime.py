@@ -122,8 +122,8 @@ def windowed_decline_counts(
     """
     counts_dir = f"{state_folder}/counts"
     closed_dir = f"{state_folder}/closed"
-    counts_out, mark_out = StateWriter(spark, counts_dir), StateWriter(spark, f"{state_folder}/watermark")
     mark_dir = f"{state_folder}/watermark"
+    counts_out, mark_out = StateWriter(spark, counts_dir), StateWriter(spark, mark_dir)
     payment_cols = payments.columns
 
     def process(batch: DataFrame, batch_id: int) -> None:
