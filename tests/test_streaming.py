@@ -125,3 +125,59 @@ def test_merge_with_compaction(spark, folder, scratch):
     assert os.path.isdir(os.path.join(state, "base"))
     merged = merge.read_merged_orders(spark, state, tables.orders(spark, folder).schema)
     assert_same_rows(spark_rows(merged), spark_rows(current_orders(tables.orders(spark, folder))), "merge")
+
+
+def test_window_counts_survive_a_crash_inside_a_batch(spark, tiny_folder, scratch, monkeypatch):
+    # The job dies after committing the counts of batch 1 but before its
+    # watermark; the restarted job redoes batch 1 from the checkpoint.
+    from orderlens import runtime
+
+    state, audit, ckpt = (os.path.join(scratch, x) for x in ("estado", "atrasados", "ckpt"))
+    chunks = _cuts(tiny_folder, "pagamentos")
+    source = os.path.join(scratch, "fonte")
+    _drop(chunks, source, 0, PIECES)
+    schema = tables.payments(spark, tiny_folder).schema
+    real_commit = runtime.StateWriter.commit
+    crashed = []
+
+    def flaky_commit(self, df, batch):
+        if self.folder.endswith("watermark") and batch == 1 and not crashed:
+            crashed.append(batch)
+            raise RuntimeError("made-up crash for the test")
+        return real_commit(self, df, batch)
+
+    monkeypatch.setattr(runtime.StateWriter, "commit", flaky_commit)
+    with pytest.raises(Exception):
+        eventtime.windowed_decline_counts(spark, file_stream(spark, source, schema, files_per_trigger=2), state, audit, ckpt)
+    assert crashed == [1]
+    eventtime.windowed_decline_counts(spark, file_stream(spark, source, schema, files_per_trigger=2), state, audit, ckpt)
+    counts = eventtime.read_window_counts(spark, state)
+    assert_same_rows(spark_rows(counts), duck_rows(tiny_folder, read_sql("orderlens.streaming", "stream_declined_counts_10min")), "counts")
+    late = eventtime.read_late_audit(spark, audit, eventtime.late_audit_schema(schema))
+    assert_same_rows(spark_rows(late), duck_rows(tiny_folder, read_sql("orderlens.streaming", "stream_late_payments_audit")), "late")
+
+
+def test_dedupe_survives_a_crash_inside_a_batch(spark, tiny_folder, scratch, monkeypatch):
+    # The job dies after writing batch 1's kept rows but before its key state.
+    from orderlens import runtime
+
+    sink, state, ckpt = (os.path.join(scratch, x) for x in ("saida", "estado", "ckpt"))
+    chunks = _cuts(tiny_folder, "pagamentos")
+    source = os.path.join(scratch, "fonte")
+    _drop(chunks, source, 0, PIECES)
+    schema = tables.payments(spark, tiny_folder).schema
+    real_commit = runtime.StateWriter.commit
+    crashed = []
+
+    def flaky_commit(self, df, batch):
+        if self.folder.endswith("keys") and batch == 1 and not crashed:
+            crashed.append(batch)
+            raise RuntimeError("made-up crash for the test")
+        return real_commit(self, df, batch)
+
+    monkeypatch.setattr(runtime.StateWriter, "commit", flaky_commit)
+    with pytest.raises(Exception):
+        eventtime.dedupe_payment_stream(spark, file_stream(spark, source, schema, files_per_trigger=2), sink, state, ckpt)
+    eventtime.dedupe_payment_stream(spark, file_stream(spark, source, schema, files_per_trigger=2), sink, state, ckpt)
+    kept = spark.read.parquet(sink).drop("lote")
+    assert_same_rows(spark_rows(kept), duck_rows(tiny_folder, read_sql("orderlens.streaming", "stream_dedupe_payments")), "dedupe")
