@@ -181,3 +181,29 @@ def test_dedupe_survives_a_crash_inside_a_batch(spark, tiny_folder, scratch, mon
     eventtime.dedupe_payment_stream(spark, file_stream(spark, source, schema, files_per_trigger=2), sink, state, ckpt)
     kept = spark.read.parquet(sink).drop("lote")
     assert_same_rows(spark_rows(kept), duck_rows(tiny_folder, read_sql("orderlens.streaming", "stream_dedupe_payments")), "dedupe")
+
+
+def test_merge_survives_a_crash_during_compaction(spark, tiny_folder, scratch, monkeypatch):
+    # The job dies while folding deltas into a new base after batch 1.
+    from orderlens import runtime
+
+    state, ckpt = os.path.join(scratch, "alvo"), os.path.join(scratch, "ckpt")
+    chunks = _cuts(tiny_folder, "pedidos")
+    source = os.path.join(scratch, "fonte")
+    _drop(chunks, source, 0, PIECES)
+    schema = tables.orders(spark, tiny_folder).schema
+    real_commit = runtime.StateWriter.commit
+    crashed = []
+
+    def flaky_commit(self, df, batch):
+        if batch == 1 and not crashed:
+            crashed.append(batch)
+            raise RuntimeError("made-up crash for the test")
+        return real_commit(self, df, batch)
+
+    monkeypatch.setattr(runtime.StateWriter, "commit", flaky_commit)
+    with pytest.raises(Exception):
+        merge.merge_order_files(spark, file_stream(spark, source, schema, files_per_trigger=2), state, ckpt, compact_every=2)
+    merge.merge_order_files(spark, file_stream(spark, source, schema, files_per_trigger=2), state, ckpt, compact_every=2)
+    merged = merge.read_merged_orders(spark, state, schema)
+    assert_same_rows(spark_rows(merged), spark_rows(current_orders(tables.orders(spark, tiny_folder))), "merge")
