@@ -297,6 +297,11 @@ def payment_outcome_per_order(spark: SparkSession, folder: str) -> DataFrame:
     return payment_views.payment_outcome_per_order(tables.payments(spark, folder))
 
 
+def chargebacks_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Chargebacks (negative amounts) per UTC processing month and payment method."""
+    return payment_views.chargebacks_by_month(tables.payments(spark, folder))
+
+
 def recovered_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids with a declined-legitimate attempt that were approved at some attempt."""
     return payment_views.recovered_orders(tables.payments(spark, folder))

@@ -308,6 +308,22 @@ def method_switch_after_decline(payments: DataFrame) -> DataFrame:
     )
 
 
+def chargebacks_by_month(payments: DataFrame) -> DataFrame:
+    """Negative payment amounts (chargebacks) per UTC processing month and method.
+
+    Over attempts with a parseable processing time and a negative amount,
+    repeats included: ``mes`` (first day of the month), ``forma_pagamento``
+    as stored, ``estornos`` = such attempts, ``valor`` = their summed amount
+    (negative) and ``pedidos`` = distinct order ids among them.
+    """
+    t = timed_payments(payments, need_id=False).where(F.col("valor_pagamento") < 0)
+    return t.groupBy(F.trunc(utc_date("processado_em"), "month").alias("mes"), "forma_pagamento").agg(
+        F.count(F.lit(1)).alias("estornos"),
+        F.sum("valor_pagamento").alias("valor"),
+        F.countDistinct("id_pedido").alias("pedidos"),
+    )
+
+
 def late_payments(payments: DataFrame, limit_hours: float = LATE_LIMIT_HOURS) -> DataFrame:
     """Attempts that reached the platform more than ``limit_hours`` after processing."""
     t = timed_payments(payments, need_id=False)
