@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Files per micro-batch when a job catches up on a backlog.
-DEFAULT_FILES_PER_TRIGGER = 1000
+# Files per micro-batch when a job catches up on a backlog: with hourly
+# deliveries this is about a week per batch.  Size it so that one batch fits
+# the cluster's memory plus local disk, since the event-time jobs persist
+# each batch while they process it.
+DEFAULT_FILES_PER_TRIGGER = 200
 
 
 def file_stream(
