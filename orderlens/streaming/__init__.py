@@ -11,7 +11,8 @@ a stopped job resumes where it stopped without losing or repeating a file:
   late rows, and de-duplication with 24 hours of state.
 * :mod:`.joins`     -- order stream joined with the payment stream in a time bound.
 
-Deliveries are identified by their arrival time ``recebido_em``.  When a
+Deliveries are identified by their arrival time ``recebido_em``; files are
+taken in modification-time order, which must follow arrival.  When a
 micro-batch carries several deliveries (catching up after an outage, or a
 backfill), the event-time jobs still apply each delivery's own watermark, so
 results do not depend on how files were grouped into micro-batches.
