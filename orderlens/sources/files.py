@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 from orderlens.sources.lines import CSV_OPTIONS, ORDER_TEXT_SCHEMA, PAYMENT_READ_SCHEMA, typed_order_fields
 
 
-def read_orders(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
+def read_orders(spark: SparkSession, path: str, with_source: bool = False, **options: str) -> DataFrame:
     """Read order CSV files into the declared order columns.
 
     The header line of every file is skipped whatever it says.  Fields are read
     as text and typed by :func:`orderlens.sources.lines.typed_order_fields`, the
     same rules the raw-line parser uses, so both paths give equal rows.  With
-    ``with_source`` the file path is kept as ``arquivo``.
+    ``with_source`` the file path is kept as ``arquivo``.  Extra reader
+    ``options`` (for example ``mode="FAILFAST"`` to stop at a line with the
+    wrong number of fields) override the defaults.
     """
     raw = (
         spark.read.options(**CSV_OPTIONS)
         .option("header", "true")
         .option("enforceSchema", "true")
+        .options(**options)
         .schema(ORDER_TEXT_SCHEMA)
         .csv(path)
     )
@@ -40,13 +43,14 @@ def read_orders(spark: SparkSession, path: str, with_source: bool = False) -> Da
     return raw.select(*cols)
 
 
-def read_payments(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
+def read_payments(spark: SparkSession, path: str, with_source: bool = False, **options: str) -> DataFrame:
     """Read payment JSON Lines files into the declared payment columns.
 
     A line holding an array gives one row per element; an invalid line gives a
-    row of NULLs; a wrong-typed value nulls that field only.
+    row of NULLs; a wrong-typed value nulls that field only.  Extra reader
+    ``options`` (for example ``mode="FAILFAST"``) override the defaults.
     """
-    df = spark.read.schema(PAYMENT_READ_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    df = spark.read.schema(PAYMENT_READ_SCHEMA).option("mode", "PERMISSIVE").options(**options).json(path)
     if with_source:
         return df.select(F.col("_metadata.file_path").alias("arquivo"), *PAYMENT_READ_SCHEMA.fieldNames())
     return df

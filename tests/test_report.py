@@ -223,3 +223,17 @@ def test_ordered_queries_never_window_a_whole_key(spark, tiny_folder):
         plan = explain_text(getattr(jobs, name)(spark, tiny_folder))
         assert "windowspecdefinition" in plan, name
         assert not whole_key.search(plan), name
+
+
+def test_readers_can_fail_fast(spark, scratch):
+    from orderlens.sources.files import read_orders, read_payments
+
+    # A made-up delivery with a truncated JSON line and a short CSV line.
+    _stage(scratch, "p/a.json.gz", '{"id_pedido": "A", "status": true}\n{"id_pedido": "B", "sta\n')
+    _stage(scratch, "o/a.csv.gz", "h\nA;x;1;1;2025-01-01T00:00:00;SP;1\nB;x\n")
+    assert read_payments(spark, f"{scratch}/p/*.json.gz").count() == 2
+    assert read_orders(spark, f"{scratch}/o/*.csv.gz").count() == 2
+    with pytest.raises(Exception):
+        read_payments(spark, f"{scratch}/p/*.json.gz", mode="FAILFAST").collect()
+    with pytest.raises(Exception):
+        read_orders(spark, f"{scratch}/o/*.csv.gz", mode="FAILFAST").collect()
