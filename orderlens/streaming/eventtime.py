@@ -45,9 +45,11 @@ def _as_ts(value) -> F.Column:
     return F.lit(value).cast("timestamp")
 
 
-def with_delivery_watermark(batch: DataFrame, prior_max, lateness_seconds: int) -> DataFrame:
+def with_delivery_watermark(batch: DataFrame, prior_max, lateness_seconds: int):
     """Add ``_event`` and ``_watermark`` (NULL for the very first delivery).
 
+    Returns the rows and the greatest event time of the batch (or None).
+
     ``prior_max`` is the greatest event time of earlier batches (or None).
     Deliveries inside the batch are ranked by arrival; each sees the running
     maximum of the deliveries before it.  That window runs over one row per
@@ -66,8 +68,11 @@ def with_delivery_watermark(batch: DataFrame, prior_max, lateness_seconds: int)
     marks = marks.select(
         "recebido_em", (top - F.expr(f"INTERVAL {lateness_seconds} SECONDS")).alias("_watermark")
     )
-    small = per_delivery.count() <= MAX_BROADCAST_DELIVERIES
-    return rows.join(F.broadcast(marks) if small else marks, "recebido_em")
+    # One small job gives both the delivery count (for the broadcast check)
+    # and the batch's greatest event time (for the next watermark).
+    facts = per_delivery.agg(F.count(F.lit(1)).alias("_n"), F.max("_dmax").alias("_m")).first()
+    small = facts["_n"] <= MAX_BROADCAST_DELIVERIES
+    return rows.join(F.broadcast(marks) if small else marks, "recebido_em"), facts["_m"]
 
 
 def _read_mark(spark: SparkSession, folder: str, batch_id: int):
@@ -76,10 +81,9 @@ def _read_mark(spark: SparkSession, folder: str, batch_id: int):
     return row["max_event"] if row is not None else None
 
 
-def _batch_max(spark: SparkSession, batch: DataFrame, prior_max):
+def _batch_max(spark: SparkSession, batch_max, prior_max):
     """The greatest event time after this batch, as a value and as a one-row frame."""
-    m = batch.select(parse_feed_time("data_processamento").alias("_e")).agg(F.max("_e").alias("_m")).first()["_m"]
-    values = [v for v in (m, prior_max) if v is not None]
+    values = [v for v in (batch_max, prior_max) if v is not None]
     top = max(values) if values else None
     return top, spark.createDataFrame([(top,)], _MARK)
 
@@ -130,7 +134,7 @@ def windowed_decline_counts(
         batch = batch.persist()
         prior_counts = read_state(spark, counts_dir, batch_id, _empty(spark, COUNT_SCHEMA))
         prior_max = _read_mark(spark, mark_dir, batch_id)
-        rows = with_delivery_watermark(batch, prior_max, lateness_seconds)
+        rows, batch_max = with_delivery_watermark(batch, prior_max, lateness_seconds)
         start = F.timestamp_seconds(F.floor(F.unix_seconds("_event") / window_seconds) * window_seconds)
         rows = rows.withColumn("_start", start)
         window_end = F.col("_start") + F.expr(f"INTERVAL {window_seconds} SECONDS")
@@ -152,7 +156,7 @@ def windowed_decline_counts(
             .groupBy("janela_inicio", "forma_pagamento")
             .agg(F.sum("tentativas").cast("long").alias("tentativas"), F.sum("recusadas").cast("long").alias("recusadas"))
         )
-        new_max, mark = _batch_max(spark, batch, prior_max)
+        new_max, mark = _batch_max(spark, batch_max, prior_max)
         horizon = _as_ts(_minus(new_max, lateness_seconds))
         ends = F.col("janela_inicio") + F.expr(f"INTERVAL {window_seconds} SECONDS")
         tagged = merged.withColumn("_closed", F.coalesce(ends <= horizon, F.lit(False))).persist()
@@ -223,7 +227,7 @@ def dedupe_payment_stream(
         batch = batch.persist()
         seen = read_state(spark, keys_dir, batch_id, _empty(spark, key_schema))
         prior_max = _read_mark(spark, mark_dir, batch_id)
-        rows = with_delivery_watermark(batch, prior_max, lateness_seconds)
+        rows, batch_max = with_delivery_watermark(batch, prior_max, lateness_seconds)
         kept = rows.where(F.col("_watermark").isNull() | (F.col("_event") > F.col("_watermark")))
         kept = kept.withColumn("_key", F.struct(*[F.col(c) for c in PAYMENT_IDENTITY]))
         new = kept.join(seen.select("_key"), "_key", "left_anti")
@@ -233,7 +237,7 @@ def dedupe_payment_stream(
         )
         emitted = first.select("_key", "_event", F.col("_f._row").alias("_row"))
         emitted.select("_row.*").write.mode("overwrite").parquet(f"{sink_path}/lote={batch_id}")
-        new_max, mark = _batch_max(spark, batch, prior_max)
+        new_max, mark = _batch_max(spark, batch_max, prior_max)
         horizon = _as_ts(_minus(new_max, lateness_seconds))
         state = seen.unionByName(emitted.select("_key", "_event"))
         state = state.where(horizon.isNull() | (F.col("_event") > horizon))
