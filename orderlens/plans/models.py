@@ -75,6 +75,13 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _training_rows(df: DataFrame, split: str) -> DataFrame:
+    """The training rows, or a clear error when there are none."""
+    if df.isEmpty():
+        raise ValueError(f"no labelled attempts processed before {split}: nothing to train on")
+    return df
+
+
 def _method_key() -> F.Column:
     return F.coalesce(F.upper(F.trim(F.col("forma_pagamento"))), F.lit("?"))
 
@@ -115,7 +122,7 @@ def fraud_flag_model(payments: DataFrame, split: str = DEFAULT_SPLIT) -> DataFra
     f = _materialized(f.withColumn("_y", F.col("avaliacao_fraude.fraude").cast("double")))
     cut = utc_instant(split)
     pipe = _classifier(["_score", "_no_score", "_log_amount", "_negative", "_status"], "_y")
-    fitted = pipe.fit(f.where(F.col("_t") < cut))
+    fitted = pipe.fit(_training_rows(f.where(F.col("_t") < cut), split))
     scored = fitted.transform(f.where(F.col("_t") >= cut))
     return scored.select(
         "id_pedido",
@@ -168,7 +175,7 @@ def approval_propensity_model(payments: DataFrame, current: DataFrame, split: st
     ]
     j = _materialized(j)
     cut = utc_instant(split)
-    fitted = _classifier(features, "_y").fit(j.where(F.col("_t") < cut))
+    fitted = _classifier(features, "_y").fit(_training_rows(j.where(F.col("_t") < cut), split))
     scored = fitted.transform(j.where(F.col("_t") >= cut))
     return scored.select(
         "id_pedido",
@@ -242,5 +249,7 @@ def customer_segments(current: DataFrame, payments: DataFrame, k: int = SEGMENTS
             KMeans(featuresCol="_features", predictionCol="segmento", k=k, seed=seed, maxIter=30),
         ]
     )
+    if x.isEmpty():
+        raise ValueError("no customer with a current order: nothing to segment")
     model = pipe.fit(x)
     return model.transform(x).select(*feats.columns, F.col("segmento").cast("int").alias("segmento"))
