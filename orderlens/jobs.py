@@ -197,9 +197,11 @@ def payment_file_lag(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.payment_file_lag(tables.payments(spark, folder))
 
 
-def late_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Payment rows that arrived more than a day after processing."""
-    return payment_views.late_payments(tables.payments(spark, folder))
+def late_payments(
+    spark: SparkSession, folder: str, limit_hours: float = payment_views.LATE_LIMIT_HOURS
+) -> DataFrame:
+    """Payment rows that arrived more than ``limit_hours`` (default a day) after processing."""
+    return payment_views.late_payments(tables.payments(spark, folder), limit_hours)
 
 
 # -- report summaries --------------------------------------------------------------
