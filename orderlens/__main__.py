@@ -19,12 +19,14 @@ from orderlens import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the jobs in :mod:`orderlens.jobs`."""
     return sorted(
         n for n, f in inspect.getmembers(jobs, inspect.isfunction) if f.__module__ == jobs.__name__ and not n.startswith("_")
     )
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its answer."""
     parser = argparse.ArgumentParser(prog="orderlens", description="Run an orderlens job and write its result as Parquet.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("folder", help="folder holding the landed tables <name>.parquet")

@@ -9,4 +9,5 @@ ColumnOrName = Column | str
 
 
 def as_column(c: ColumnOrName) -> Column:
+    """``c`` as a Column (a string names a column)."""
     return F.col(c) if isinstance(c, str) else c

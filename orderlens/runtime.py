@@ -102,6 +102,7 @@ class StateWriter:
         self.mine: list[int] = []
 
     def commit(self, df: DataFrame, batch: int) -> None:
+        """Write ``df`` as version ``batch``, then prune this run's older versions."""
         write_state(df, self.folder, batch)
         if batch not in self.mine:
             self.mine.append(batch)

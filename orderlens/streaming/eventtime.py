@@ -186,6 +186,7 @@ def read_late_audit(spark: SparkSession, audit_path: str, schema: T.StructType)
 
 
 def late_audit_schema(payment_schema: T.StructType) -> T.StructType:
+    """Schema of the late-row audit: the payment columns plus event time and missed watermark."""
     return T.StructType(
         [
             *payment_schema.fields,
