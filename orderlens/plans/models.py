@@ -167,11 +167,14 @@ def approval_propensity_model(payments: DataFrame, current: DataFrame, split: st
         F.least(F.greatest(ratio, F.lit(-5.0)), F.lit(5.0)).alias("_ratio"),
         F.log(F.col("_pos").cast("double")).alias("_log_pos"),
         (F.col("_prev_status") == F.lit(False)).cast("double").alias("_after_decline"),
+        # The risk score acts on approval like a step, not a line: indicator bands.
+        *[(F.col("_score") >= t).cast("double").alias(f"_score_ge_{int(t * 10)}") for t in (0.6, 0.7, 0.8, 0.9)],
         F.col("status").cast("double").alias("_y"),
     ).fillna(0.0, subset=["_after_decline"])
     features = [
         "_score", "_no_score", "_flag", "_log_amount", "_negative", "_hour", "_no_order",
         "_log_total", "_qty0", "_log_delay", "_ratio", "_log_pos", "_after_decline",
+        "_score_ge_6", "_score_ge_7", "_score_ge_8", "_score_ge_9",
     ]
     j = _materialized(j)
     cut = utc_instant(split)
