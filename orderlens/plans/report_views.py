@@ -43,9 +43,13 @@ def declined_legit_by_month(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_order_fields(rows_orders: DataFrame, payments: DataFrame, fields: list[str]) -> DataFrame:
-    """Report rows that also carry order fields such as product or customer."""
-    o = rows_orders.select(
+def with_order_fields(orders: DataFrame, payments: DataFrame, fields: list[str]) -> DataFrame:
+    """Report rows that also carry order fields such as product or customer.
+
+    ``orders`` are the order rows of the report's year (already filtered);
+    each pairs with every declined-legitimate payment of the same id.
+    """
+    o = orders.select(
         "ID_PEDIDO", "UF", "DATA_CRIACAO", order_total().alias("valor_total"), *fields
     )
     pairs = pair_orders_payments(o, payments.where(is_declined_legitimate()), ["forma_pagamento"])
