@@ -56,10 +56,17 @@ def file_versions(batch: DataFrame) -> DataFrame:
 COMPACT_EVERY = 16
 
 
-def _versions_upto(spark: SparkSession, state_folder: str, schema: T.StructType, upto: int) -> DataFrame:
-    """Base version plus the deltas after it, up to batch ``upto``, merged per id."""
+def _versions_upto(
+    spark: SparkSession, state_folder: str, schema: T.StructType, upto: int, base_below: int | None = None
+) -> DataFrame:
+    """Base version plus the deltas after it, up to batch ``upto``, merged per id.
+
+    With ``base_below`` only bases older than that batch are used, so a
+    compaction that re-runs never reads the base version it rewrites.
+    """
     base_dir, delta_dir = f"{state_folder}/base", f"{state_folder}/delta"
-    bases = [v for v in committed_versions(spark, base_dir) if v <= upto]
+    limit = upto + 1 if base_below is None else base_below
+    bases = [v for v in committed_versions(spark, base_dir) if v < limit]
     base_id = bases[-1] if bases else -1
     parts = [spark.read.schema(schema).parquet(f"{base_dir}/v={base_id}")] if bases else []
     if path_exists(spark, delta_dir):
@@ -97,7 +104,7 @@ def merge_order_files(
     def process(batch: DataFrame, batch_id: int) -> None:
         file_versions(batch).write.mode("overwrite").parquet(f"{state_folder}/delta/lote={batch_id}")
         if (batch_id + 1) % compact_every == 0:
-            bases.commit(_versions_upto(spark, state_folder, schema, batch_id), batch_id)
+            bases.commit(_versions_upto(spark, state_folder, schema, batch_id, base_below=batch_id), batch_id)
 
     writer = orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     run_to_end(writer)

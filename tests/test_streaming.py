@@ -207,3 +207,30 @@ def test_merge_survives_a_crash_during_compaction(spark, tiny_folder, scratch, m
     merge.merge_order_files(spark, file_stream(spark, source, schema, files_per_trigger=2), state, ckpt, compact_every=2)
     merged = merge.read_merged_orders(spark, state, schema)
     assert_same_rows(spark_rows(merged), spark_rows(current_orders(tables.orders(spark, tiny_folder))), "merge")
+
+
+def test_merge_survives_a_crash_after_compaction(spark, tiny_folder, scratch, monkeypatch):
+    # The new base of batch 1 is committed, then the job dies before the
+    # stream records the batch; the re-run compacts batch 1 again.
+    from orderlens import runtime
+
+    state, ckpt = os.path.join(scratch, "alvo"), os.path.join(scratch, "ckpt")
+    chunks = _cuts(tiny_folder, "pedidos")
+    source = os.path.join(scratch, "fonte")
+    _drop(chunks, source, 0, PIECES)
+    schema = tables.orders(spark, tiny_folder).schema
+    real_commit = runtime.StateWriter.commit
+    crashed = []
+
+    def commit_then_crash(self, df, batch):
+        real_commit(self, df, batch)
+        if batch == 1 and not crashed:
+            crashed.append(batch)
+            raise RuntimeError("made-up crash for the test")
+
+    monkeypatch.setattr(runtime.StateWriter, "commit", commit_then_crash)
+    with pytest.raises(Exception):
+        merge.merge_order_files(spark, file_stream(spark, source, schema, files_per_trigger=2), state, ckpt, compact_every=2)
+    merge.merge_order_files(spark, file_stream(spark, source, schema, files_per_trigger=2), state, ckpt, compact_every=2)
+    merged = merge.read_merged_orders(spark, state, schema)
+    assert_same_rows(spark_rows(merged), spark_rows(current_orders(tables.orders(spark, tiny_folder))), "merge")
