@@ -260,10 +260,11 @@ def first_attempt_approval_by_method(payments: DataFrame) -> DataFrame:
     Ids whose earliest time is shared by several attempts are left out.
     """
     t = timed_payments(payments)
+    # Method and status of a point matter only when it holds a single attempt.
     pts = t.groupBy("id_pedido", "processado_em").agg(
         F.count(F.lit(1)).alias("_k"),
-        F.first("forma_pagamento").alias("forma_pagamento"),
-        F.first("status").alias("status"),
+        F.min("forma_pagamento").alias("forma_pagamento"),
+        F.min("status").alias("status"),
     )
     first = pts.groupBy("id_pedido").agg(F.min(F.struct("processado_em", "_k", "forma_pagamento", "status")).alias("_f"))
     single = first.where(F.col("_f._k") == 1).select(
@@ -285,10 +286,11 @@ def method_switch_after_decline(payments: DataFrame) -> DataFrame:
     totals each id's tied points, so tied ids are dropped without a second
     pass over the attempts.
     """
+    # Method and status of a point matter only when it holds a single attempt.
     pts = timed_payments(payments).groupBy("id_pedido", "processado_em").agg(
         F.count(F.lit(1)).alias("_k"),
-        F.first("forma_pagamento").alias("forma_pagamento"),
-        F.first("status").alias("status"),
+        F.min("forma_pagamento").alias("forma_pagamento"),
+        F.min("status").alias("status"),
     )
     pts = pts.withColumn("_tied", (F.col("_k") > 1).cast("long"))
     scanned = ordered_scan(

@@ -234,7 +234,7 @@ def dedupe_payment_stream(
         new = kept.join(seen.select("_key"), "_key", "left_anti")
         first = new.groupBy("_key").agg(
             F.min(F.struct("recebido_em", "arquivo", F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_f"),
-            F.first("_event").alias("_event"),
+            F.min("_event").alias("_event"),
         )
         emitted = first.select("_key", "_event", F.col("_f._row").alias("_row"))
         emitted.select("_row.*").write.mode("overwrite").parquet(f"{sink_path}/lote={batch_id}")
