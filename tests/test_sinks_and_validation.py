@@ -74,3 +74,14 @@ def test_payment_validation_rules(spark):
         "ok": True, None: False, "no_status": False, "no_review": False, "no_flag": False,
         "bad_time": False, "no_time": False, "feb30": False, "no_score": True,
     }
+
+
+def test_missing_columns_are_named(spark, scratch, tiny_folder):
+    from orderlens.sources.tables import payments
+
+    folder = os.path.join(scratch, "dados")
+    spark.read.parquet(os.path.join(tiny_folder, "pagamentos.parquet")).drop("status").write.parquet(
+        os.path.join(folder, "pagamentos.parquet")
+    )
+    with pytest.raises(ValueError, match="status"):
+        payments(spark, folder)
