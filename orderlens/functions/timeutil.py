@@ -25,13 +25,16 @@ _SECONDS_PER_DAY = 86400
 def parse_feed_time(text: ColumnOrName) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss`` text as a UTC instant; NULL otherwise.
 
+    A column that already holds timestamps is returned as it is.
+
     The shape check rejects fractions, ``Z``, a space for ``T`` and dates
     alone; the strict parser rejects impossible dates such as 30 February.
     Never raises, also under ANSI mode.
     """
     t = as_column(text)
     parsed = F.try_to_timestamp(F.concat(t, F.lit("+0000")), F.lit(FEED_TIME_PATTERN + "Z"))
-    return F.when(t.rlike(FEED_TIME_SHAPE), parsed)
+    # The type is known when the query is planned, so only one branch remains.
+    return F.when(F.typeof(t) == "timestamp", t.try_cast("timestamp")).otherwise(F.when(t.rlike(FEED_TIME_SHAPE), parsed))
 
 
 def utc_instant(text: str) -> Column:

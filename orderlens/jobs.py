@@ -58,7 +58,17 @@ def derive_order_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_orders_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Every (order row, payment row) pair with the same exact id, lineage dropped."""
+    """Every (order row, payment row) pair with the same exact id, lineage dropped.
+
+    The result has both ``ID_PEDIDO`` and ``id_pedido``, which Spark tells apart only when
+    ``spark.sql.caseSensitive`` is on.  So the pairs belong to a session of their own with that
+    setting; a table written from them must be read with it as well.
+    """
+    own = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        own.conf.set(key, spark.conf.get(key))
+    own.conf.set("spark.sql.caseSensitive", "true")
+    spark = own
     return joins.join_orders_payments(tables.orders(spark, folder), tables.payments(spark, folder))
 
 

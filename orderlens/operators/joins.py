@@ -44,6 +44,8 @@ def join_orders_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def orders_without_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Order rows whose id matches no payment id exactly (left anti-join)."""
     ids = payments.select(F.col("id_pedido").alias(_PAYMENT_KEY)).where(F.col(_PAYMENT_KEY).isNotNull())
+    # One row per id, so that an id with very many attempts is no burden to the join.
+    ids = ids.distinct()
     return orders.join(ids, orders["ID_PEDIDO"] == ids[_PAYMENT_KEY], "left_anti")
 
 

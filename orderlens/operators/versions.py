@@ -26,13 +26,14 @@ def current_orders(orders: DataFrame) -> DataFrame:
     rows count once; when different rows tie for latest, the id is left out.
     Rows with a NULL id are dropped.  Ids compare exactly.
 
-    Two aggregations, no window: first per (id, arrival, file) the smallest and
+    One shuffle by id serves two aggregations, no window: first per (id, arrival, file) the smallest and
     greatest row (equal exactly when the rows there are all identical), then per
     id the greatest (arrival, file) with that uniqueness flag.
     """
     row = F.struct(*[F.col(c) for c in _VERSION_FIELDS])
     per_file = (
         orders.where(F.col("ID_PEDIDO").isNotNull())
+        .repartition("ID_PEDIDO")
         .groupBy("ID_PEDIDO", "recebido_em", "arquivo")
         .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
         .select(

@@ -94,23 +94,20 @@ def declined_legit_state_method_cube(rows: DataFrame) -> DataFrame:
     column not grouped is NULL, while a NULL inside a grouped column is a real
     group (``grouping_id`` tells them apart).
     """
-    return (
+    measures = [F.count(F.lit(1)).alias("linhas"), F.sum("valor_total").alias("valor")]
+    # grouping_id sets bit 1 when estado is rolled up and bit 0 when the method is,
+    # which is exactly the level numbering.
+    levels = (
         rows.cube("estado", "forma_pagamento")
-        .agg(
-            F.grouping_id("estado", "forma_pagamento").alias("_g"),
-            F.count(F.lit(1)).alias("linhas"),
-            F.sum("valor_total").alias("valor"),
-        )
-        .select(
-            "estado",
-            "forma_pagamento",
-            # grouping_id sets bit 1 when estado is rolled up and bit 0 when the
-            # method is, which is exactly the level numbering 0..3.
-            F.col("_g").cast("int").alias("nivel"),
-            "linhas",
-            "valor",
-        )
+        .agg(F.grouping_id("estado", "forma_pagamento").cast("int").alias("nivel"), *measures)
+        .select("estado", "forma_pagamento", "nivel", "linhas", "valor")
+        .where("nivel < 3")
     )
+    # An aggregate without groups has a row even when there is nothing to count.
+    total = rows.agg(*measures).select(
+        F.lit(None).cast("string").alias("estado"), F.lit(None).cast("string").alias("forma_pagamento"), F.lit(3).alias("nivel"), "linhas", "valor"
+    )
+    return levels.unionByName(total)
 
 
 def declined_legit_orders(rows: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from orderlens.streaming.sources import run_to_end
 
 # A payment is matched to an order created at most this long before it was
 # processed, or this long after it (clock skew); both streams keep join state
-# for as long as these bounds plus the watermark delay.
+# for as long as these bounds plus the watermark delay.  The delay covers files
+# that arrive weeks after the events in them.
 PAY_AFTER = "30 days"
 PAY_BEFORE = "1 day"
-WATERMARK_DELAY = "2 days"
+WATERMARK_DELAY = "45 days"
 
 
 def declined_legit_stream_join(

@@ -1,4 +1,4 @@
-"""Every job runs on empty feeds: answers are empty, models refuse clearly."""
+"""Every job runs on empty feeds: answers are empty or totals of nothing, models refuse clearly."""
 
 from __future__ import annotations
 
@@ -35,5 +35,7 @@ def test_job_on_empty_feeds(spark, empty_folder, name):
     rows = job(spark, empty_folder).collect()
     if name == "column_null_profile":
         assert len(rows) == 19 and all(r.linhas == 0 and r.nulos == 0 for r in rows)
+    elif name == "declined_legit_state_method_cube":
+        assert [tuple(r) for r in rows] == [(None, None, 3, 0, None)]
     else:
         assert rows == []
