@@ -17,6 +17,7 @@ text become those tokens.  Repeated rows are encoded alike.
 from __future__ import annotations
 
 import json
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 
 # The split of byte-level BPE vocabularies: contractions, letters, digits, other signs, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Texts are worked on in groups of about so many characters, and known words are forgotten beyond so many.
+# Texts are worked on in groups of about so many characters; beyond so many known words, those not in the group at hand are forgotten.
 GROUP_CHARS = 1 << 21
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 SEPARATOR = chr(256)
 
 
@@ -105,15 +106,16 @@ class Vocabulary:
         packed, ends = tokens.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
         self.words.update(zip(words, (packed[a:b] for a, b in zip([0, *ends], ends))))
         for i in np.unique(word[wrong]).tolist():
-            self.words[words[i]] = np.array(self.merge(raw[i]), dtype="<u4").tobytes()
+            merged = self.merge(raw[i])
+            self.words[words[i]] = struct.pack(f"<{len(merged)}I", *merged)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         parts = [self.control.split(t) if self.control else [t] for t in texts]
         split = [[[p] if p in self.control_ids else self.split(p) for p in ps] for ps in parts]
+        if len(self.words) > KNOWN_WORDS:
+            self.words = {w: self.words[w] for ps in split for p in ps for w in p if w in self.words}
         known = self.words
-        if len(known) > KNOWN_WORDS:
-            known.clear()
         known.update(self.control_ids)
         new = {w for ps in split for p in ps for w in p if w not in known}
         if new:
