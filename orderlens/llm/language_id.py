@@ -84,8 +84,9 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     for r in rows:
         counts[r["slot"], languages.index(r["lang"])] = r["n"]
     trigrams, scripts = counts[:SLOTS] + 0.1, counts[SLOTS:]
-    # A language is a candidate for the scripts it has a noticeable part of; a script nobody uses leaves all.
-    candidates = scripts >= 0.01 * np.maximum(scripts.sum(axis=1, keepdims=True), 1e-9)
+    # A language is a candidate for the scripts of a noticeable part of its own words, however rare it is
+    # among the texts; a script nobody uses leaves all.
+    candidates = scripts >= 0.01 * scripts.sum(axis=0)
     candidates[~candidates.any(axis=1)] = True
     return LanguageModel(languages, np.log(trigrams / trigrams.sum(axis=0)).astype(np.float32), candidates)
 

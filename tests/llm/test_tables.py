@@ -121,6 +121,14 @@ def test_models_hold_on_unseen_documents(spark, small_folder):
     assert np.mean([a > b for a in high for b in low]) > 0.75
 
 
+def test_a_rare_language_keeps_its_script(spark):
+    # Made-up texts: about one in 700 of the words in Latin script is Finnish.
+    rows = [("the weather in the north was cold and the people stayed at home", "en")] * 400 + [("ja sää oli kylmä kun ihmiset pysyivät kotona", "fi")] + [("погода была холодной", "ru")] * 9
+    model = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    found = language_id.judge(["ihmiset pysyivät kotona", "the people stayed", "холодной погода"], language_id.WordScores(model))
+    assert [f["lang"] for f in found] == ["fi", "en", "ru"]
+
+
 def test_odd_texts_have_a_language_and_scores(spark, docs):
     model = language_id.fit_languages(docs)
     rows = {r.row: r.f for r in docs.select("row", language_id.identify(F.col("text"), model).alias("f")).collect()}
