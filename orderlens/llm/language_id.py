@@ -45,6 +45,12 @@ class LanguageModel:
     penalty: float = 12.0
 
 
+def letter_words(text: str | None) -> list[str]:
+    """The words of a text in lower case; signs such as a superscript two are cut out, and a word of nothing else is none."""
+    found = (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in _WORD.findall((text or "").lower()))
+    return [w for w in found if w]
+
+
 def trigram_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The slot of each letter trigram of the words, spaces around them included, and the trigrams per word."""
     codes = np.frombuffer((" " + "  ".join(words) + " ").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
@@ -67,7 +73,7 @@ def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for text, lang in zip(*batch.columns):
-            if words := _WORD.findall(text.as_py().lower()):
+            if words := letter_words(text.as_py()):
                 total = totals.setdefault(lang.as_py(), np.zeros(SLOTS + len(SCRIPTS), dtype=np.int64))
                 np.add.at(total, trigram_slots(words)[0], 1)
                 np.add.at(total, SLOTS + script_of(np.fromiter((ord(w[0]) for w in words), dtype=np.int64)), 1)
@@ -141,7 +147,7 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
 
 def judge(texts: list[str | None], words_of: WordScores) -> list[dict]:
     """``lang``, ``score`` and ``spans`` of each text."""
-    found = [[w for w in _WORD.findall((t or "").lower()) if w.isalpha()] for t in texts]
+    found = [letter_words(t) for t in texts]
     lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
     languages = words_of.model.languages
     if not languages or not lengths.sum():

@@ -103,6 +103,13 @@ def test_viterbi_finds_the_best_sequence():
         at += n
 
 
+def test_words_with_other_signs_keep_their_letters():
+    assert language_id.letter_words("10 m² ½ CO₂-frei ² x_y") == ["m", "co", "frei", "x", "y"]
+    model = language_id.LanguageModel(["en"], np.zeros((language_id.SLOTS, 1), dtype=np.float32), np.ones((len(language_id.SCRIPTS), 1), dtype=bool))
+    found = language_id.judge(["m²", "²", None], language_id.WordScores(model))
+    assert [(f["lang"], f["score"]) for f in found] == [("en", 1.0), ("und", 0.0), ("und", 0.0)]
+
+
 def test_damaged_records_are_refused():
     import hashlib
 
