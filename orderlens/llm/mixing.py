@@ -2,8 +2,8 @@
 
 Every source is one stream of words, its documents in a fixed pseudorandom order, cut
 into blocks of equal length.  The output is made of shards with a fixed number of
-slots.  For each shard the number of slots per source is drawn; a source's slots are
-numbered through all shards and mapped to its blocks by a pseudorandom permutation, so
+slots.  The number of slots of each source is fixed for all shards together and dealt out to
+them at random; a source's slots are numbered through all shards and mapped to its blocks by a pseudorandom permutation, so
 blocks come in random order and none comes twice before all have come once.  Slots and
 blocks are then joined by block number.  Everything follows from ``seed``, so reruns agree.
 
@@ -103,41 +103,65 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def slot_totals(quota: np.ndarray) -> np.ndarray:
+    """The whole numbers closest to ``quota`` that add up to its rounded sum."""
+    totals = np.floor(quota).astype(np.int64)
+    missing = int(round(quota.sum())) - int(totals.sum())
+    totals[np.argsort(totals - quota, kind="stable")[:missing]] += 1
+    return totals
+
+
+def deal(totals: np.ndarray, slots: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many slots of each source are in ``shard``, and how many in the shards before it.
+
+    A shard gets the whole part of each source's even share.  What is left of ``totals`` is
+    dealt out at random by halving the range of shards again and again, so the numbers of a
+    shard follow from the seed alone and those of all shards add up to ``totals``.
+    """
+    total = int(totals.sum())
+    last = (total - 1) // slots
+    last_size = total - last * slots
+    even, even_last = totals * slots // total, totals * last_size // total
+    rest, free, before = totals - even * last - even_last, slots - int(even.sum()), even * shard
+    low, high = 0, last + 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(rest, free * (middle - low), method="marginals")
+        if shard < middle:
+            rest, high = left, middle
+        else:
+            rest, before, low = rest - left, before + left, middle
+    return (even_last if shard == last else even) + rest, before
+
+
 def draw_slots(targets: DataFrame, mix: Mix) -> DataFrame:
     """The slots of all shards: ``shard``, ``slot``, ``source_no`` and the ``block`` that fills it.
 
-    A shard's slots are first dealt by the whole part of each source's expected number,
-    the rest is a multinomial draw over the remaining fractions.  A source never fills
-    more slots than ``max_repeats`` times its blocks; slots drawn beyond stay empty.
+    Every source fills as many slots as its target asks for, to the nearest block, which is
+    never more than ``max_repeats`` times its blocks.
     """
     spark = targets.sparkSession
     rows = [r for r in targets.collect() if r["source_size"] and r["target"] > 0]
     blocks = {r["source_no"]: -(-r["source_size"] // mix.block_words) for r in rows}
     quota = np.array([r["target"] / r["source_size"] * blocks[r["source_no"]] for r in rows])
-    numbers, total = [r["source_no"] for r in rows], int(round(quota.sum()))
+    numbers, totals = [r["source_no"] for r in rows], slot_totals(quota)
+    total = int(totals.sum())
     if not total:
         return spark.createDataFrame([], "shard long, slot long, source_no int, block long")
-    seed, slots, repeats = mix.seed, mix.shard_slots, mix.max_repeats
+    seed, slots = mix.seed, mix.shard_slots
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            drawn = []
-            for shard in batch.column(0).to_pylist():
-                size = min(slots, total - shard * slots)
-                expected = quota / quota.sum() * size
-                n = np.floor(expected).astype(np.int64)
-                rest = expected - n
-                if (left := size - int(n.sum())) > 0:
-                    n += np.random.default_rng([seed, shard]).multinomial(left, rest / rest.sum())
-                drawn.append(n)
+            dealt = [deal(totals, slots, shard, seed) for shard in batch.column(0).to_pylist()]
             shards = np.repeat(batch.column(0).to_numpy(), len(numbers))
-            yield pa.RecordBatch.from_arrays([pa.array(shards), pa.array(numbers * len(drawn), pa.int32()), pa.array(np.concatenate(drawn))], names=["shard", "source_no", "n"])
+            n, first = np.array(dealt, dtype=np.int64).reshape(-1, 2, len(numbers)).transpose(1, 0, 2).reshape(2, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(shards), pa.array(numbers * len(dealt), pa.int32()), pa.array(n), pa.array(first)], names=["shard", "source_no", "n", "first"])
 
     def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, source, n, first in zip(*(c.to_pylist() for c in batch.columns)):
                 size = blocks[source]
-                slot = np.arange(first, min(first + n, repeats * size))
+                slot = np.arange(first, first + n)
                 block = np.empty_like(slot)
                 for turn in np.unique(slot // size):
                     here = slot // size == turn
@@ -145,9 +169,7 @@ def draw_slots(targets: DataFrame, mix: Mix) -> DataFrame:
                 same = np.ones_like(slot)
                 yield pa.RecordBatch.from_arrays([pa.array(same * shard), pa.array(slot), pa.array((same * source).astype(np.int32)), pa.array(block)], names=["shard", "slot", "source_no", "block"])
 
-    drawn = spark.range(-(-total // slots)).mapInArrow(counts, "shard long, source_no int, n long")
-    earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = drawn.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0))).repartition("shard", "source_no")
+    numbered = spark.range(-(-total // slots)).mapInArrow(counts, "shard long, source_no int, n long, first long").repartition("shard", "source_no")
     return numbered.mapInArrow(blocks_of, "shard long, slot long, source_no int, block long")
 
 

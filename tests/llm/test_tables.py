@@ -80,6 +80,15 @@ def test_mix_meets_targets_and_limits(docs):
     assert mixing.taken_words(docs.limit(0), "doc_id", "source", "text").count() == 0
 
 
+def test_small_sources_reach_their_targets_over_many_shards(spark):
+    sources = [(0, "a", 10, 20.0), (1, "b", 50, 100.0), (2, "c", 500, 1000.0), (3, "d", 40_000, 60_000.0), (4, "e", 90, 30.0)]
+    targets = spark.createDataFrame(sources, "source_no int, source string, source_size long, target double")
+    rows = mixing.draw_slots(targets, mixing.Mix(block_words=10, shard_slots=16)).collect()
+    assert Counter(r.source_no for r in rows) == {n: target / 10 for n, _, _, target in sources}
+    assert sorted(Counter(r.shard for r in rows).values())[1:] == [16] * 382
+    assert max(Counter((r.source_no, r.block) for r in rows).values()) == 2
+
+
 def test_nearest_codes_against_all_distances(spark):
     rng = np.random.default_rng(2)
     codes = [int(x) for x in rng.integers(-(1 << 62), 1 << 62, 300)]
