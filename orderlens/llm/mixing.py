@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -154,31 +154,35 @@ def draw_slots(targets: DataFrame, mix: Mix) -> DataFrame:
         for batch in batches:
             dealt = [deal(totals, slots, shard, seed) for shard in batch.column(0).to_pylist()]
             shards = np.repeat(batch.column(0).to_numpy(), len(numbers))
-            n, first = np.array(dealt, dtype=np.int64).reshape(-1, 2, len(numbers)).transpose(1, 0, 2).reshape(2, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(shards), pa.array(numbers * len(dealt), pa.int32()), pa.array(n), pa.array(first)], names=["shard", "source_no", "n", "first"])
+            n, first = np.array(dealt, dtype=np.int64).reshape(-1, 2, len(numbers)).transpose(1, 0, 2)
+            columns = [pa.array(c.ravel()) for c in (n, first, n.cumsum(axis=1) - n)]
+            yield pa.RecordBatch.from_arrays([pa.array(shards), pa.array(numbers * len(dealt), pa.int32()), *columns], names=["shard", "source_no", "n", "first", "offset"])
 
     def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, source, n, first in zip(*(c.to_pylist() for c in batch.columns)):
+            for shard, source, n, first, offset in zip(*(c.to_pylist() for c in batch.columns)):
                 size = blocks[source]
-                slot = np.arange(first, first + n)
-                block = np.empty_like(slot)
-                for turn in np.unique(slot // size):
-                    here = slot // size == turn
-                    block[here] = permuted(slot[here] % size, size, (seed * 1_000_003 + source) * 64 + int(turn))
+                drawn = np.arange(first, first + n)
+                block = np.empty_like(drawn)
+                for turn in np.unique(drawn // size):
+                    here = drawn // size == turn
+                    block[here] = permuted(drawn[here] % size, size, (seed * 1_000_003 + source) * 64 + int(turn))
+                # The sources of a shard take turns at random.
+                slot = permuted(np.arange(offset, offset + n), min(slots, total - shard * slots), seed * 1_000_003 + shard)
                 same = np.ones_like(slot)
                 yield pa.RecordBatch.from_arrays([pa.array(same * shard), pa.array(slot), pa.array((same * source).astype(np.int32)), pa.array(block)], names=["shard", "slot", "source_no", "block"])
 
-    numbered = spark.range(-(-total // slots)).mapInArrow(counts, "shard long, source_no int, n long, first long").repartition("shard", "source_no")
+    numbered = spark.range(-(-total // slots)).mapInArrow(counts, "shard long, source_no int, n long, first long, offset long").repartition("shard", "source_no")
     return numbered.mapInArrow(blocks_of, "shard long, slot long, source_no int, block long")
 
 
 def with_pieces(placed: DataFrame, block_words: int) -> DataFrame:
-    """One row per document and block it reaches into: ``block``, ``from_word`` and ``n_words`` in the document."""
+    """One row per document and block it reaches into: ``from_word`` and ``n_words`` in the document, ``place`` in the ``block``."""
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     pieces = placed.filter("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), last)))
     begin = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
-    return pieces.withColumn("from_word", begin).withColumn("n_words", F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")) - begin)
+    place = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
+    return pieces.withColumn("from_word", begin).withColumn("place", place).withColumn("n_words", F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")) - begin)
 
 
 def measured(docs: DataFrame, id_col: str, source_col: str, text_col: str, row: str) -> DataFrame:
@@ -191,12 +195,12 @@ def plan_mix(sized: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame]:
     """Decide which words fill the slots, from the ``measured`` documents.
 
     Returns the documents with ``source_size`` and ``target``, and the taken spans:
-    ``shard``, ``slot``, ``row``, ``from_word``, ``n_words``.
+    ``shard``, ``slot``, ``place`` (words before it in the slot), ``row``, ``from_word``, ``n_words``.
     """
     targets = source_targets(sized, mix)
     docs = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     pieces = with_pieces(place(docs.select("source_no", "order_key", "size", "row")), mix.block_words)
-    spans = draw_slots(targets, mix).join(pieces, ["source_no", "block"]).select("shard", "slot", "row", "from_word", "n_words")
+    spans = draw_slots(targets, mix).join(pieces, ["source_no", "block"]).select("shard", "slot", "place", "row", "from_word", "n_words")
     return docs, spans
 
 
@@ -215,19 +219,40 @@ def cut_words(text: bytes, spans: list[dict]) -> list[bytes]:
     return [text[ends[s["from_word"]][0] : ends[s["from_word"] + s["n_words"] - 1][1]] for s in spans]
 
 
-def mixed_texts(docs: DataFrame, id_col: str, source_col: str, text_col: str, mix: Mix = Mix()) -> DataFrame:
-    """The mix as rows like those of ``docs``: one for each span a slot takes, ``text_col`` cut to it.
+def with_cuts(docs: DataFrame, id_col: str, source_col: str, text_col: str, mix: Mix, *fields: str) -> tuple[DataFrame, str, Column]:
+    """The documents the mix takes words of, the name of the column with their spans, and the texts of these spans.
 
-    A document taken twice gives two rows.  The other columns are those of the document.
+    A span has ``from_word``, ``n_words`` and the ``fields`` of ``plan_mix``.
     """
     row, spans_col = private("row", "spans")
     marked = save(docs.withColumn(row, F.monotonically_increasing_id()), "mixing_rows")
     _, spans = plan_mix(save(measured(marked, id_col, source_col, text_col, row), "mixing_sizes"), mix)
     # A document has at most max_repeats spans for each of its blocks.
-    per_row = spans.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("from_word", "n_words")).alias(spans_col))
+    per_row = spans.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("from_word", "n_words", *fields)).alias(spans_col))
 
     def cut(texts: pa.Array, taken: pa.Array) -> pa.Array:
         return pa.array([cut_words(t.as_buffer().to_pybytes(), s.as_py()) for t, s in zip(texts, taken)], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
 
-    pieces = F.explode(F.arrow_udf(cut, "array<string>")(F.col(text_col), F.col(spans_col)))
-    return marked.join(per_row, row).withColumn(text_col, pieces).select(docs.columns)
+    return marked.join(per_row, row), spans_col, F.arrow_udf(cut, "array<string>")(F.col(text_col), F.col(spans_col))
+
+
+def mixed_texts(docs: DataFrame, id_col: str, source_col: str, text_col: str, mix: Mix = Mix()) -> DataFrame:
+    """The mix as rows like those of ``docs``: one for each span a slot takes, ``text_col`` cut to it.
+
+    A document taken twice gives two rows.  The other columns are those of the document.
+    """
+    taken, _, cuts = with_cuts(docs, id_col, source_col, text_col, mix)
+    return taken.withColumn(text_col, F.explode(cuts)).select(docs.columns)
+
+
+def mixed_blocks(docs: DataFrame, id_col: str, source_col: str, text_col: str, mix: Mix = Mix()) -> DataFrame:
+    """The mix as blocks of ``mix.block_words`` words: ``shard``, ``slot`` (from 0 in each shard), ``source``, ``text``.
+
+    A line break stands between documents.  The last block of a source may be shorter.
+    """
+    taken, spans, cuts = with_cuts(docs, id_col, source_col, text_col, mix, "shard", "slot", "place")
+    pieces = taken.select(F.col(source_col).cast("string").alias("source"), F.col(spans).alias("spans"), F.posexplode(cuts).alias("at", "text"))
+    placed = pieces.select("source", "text", F.col("spans")[F.col("at")].alias("span")).select("source", "text", "span.shard", "span.slot", "span.place")
+    # A block has at most as many pieces as words.
+    blocks = placed.groupBy("shard", "slot", "source").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("pieces"))
+    return blocks.select("shard", "slot", "source", F.array_join("pieces.text", "\n").alias("text"))

@@ -89,6 +89,17 @@ def test_small_sources_reach_their_targets_over_many_shards(spark):
     assert max(Counter((r.source_no, r.block) for r in rows).values()) == 2
 
 
+def test_blocks_hold_the_words_of_their_source_in_order(spark):
+    texts = [(i, f"s{i % 2}", " ".join(f"{i}.{k}" for k in range(5))) for i in range(12)]
+    docs = spark.createDataFrame(texts, "doc_id long, source string, text string")
+    rows = mixing.mixed_blocks(docs, "doc_id", "source", "text", mixing.Mix(block_words=8, shard_slots=5)).collect()
+    assert sorted((r.shard, r.slot) for r in rows) == [(i // 5, i % 5) for i in range(12)]
+    for r in rows:
+        words = [tuple(map(int, w.split("."))) for w in r.text.split()]
+        assert len(words) in (8, 6) and all(f"s{i % 2}" == r.source for i, _ in words)
+        assert all((b == (a[0], a[1] + 1)) if a[1] < 4 else b[1] == 0 for a, b in zip(words, words[1:]))
+
+
 def test_nearest_codes_against_all_distances(spark):
     rng = np.random.default_rng(2)
     codes = [int(x) for x in rng.integers(-(1 << 62), 1 << 62, 300)]
