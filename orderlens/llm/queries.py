@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, hamming_search, language_id, mixing, quality_model, quality_rules, simhash, toxicity, warc
+from orderlens.llm import (
+    bpe,
+    byte_tokens,
+    filter_audit,
+    hamming_search,
+    language_id,
+    mixing,
+    quality_model,
+    quality_rules,
+    simhash,
+    toxicity,
+    vector_codes,
+    warc,
+)
 from orderlens.llm.corpus import private, read_table
 from orderlens.runtime import work_folder
 
@@ -92,3 +105,27 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether it and its source pass the quality rules."""
     judged = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text", "source"), "source", keep_text=False)
     return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "source", "host_failure_rate")
+
+
+def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the many-language ranks, decode it again, and return token counts and digests of both."""
+    ranks = tokenizer_file(name="byte_bpe_multi_50k.tiktoken")
+    (tokens,) = private("tokens")
+    coded = read_table(spark, folder, "documents").select("doc_id", byte_tokens.encode(F.col("text"), ranks).alias(tokens))
+    ids = F.col(tokens)["ids"]
+    decoded = byte_tokens.decode(F.col(tokens), ranks)
+    return coded.select("doc_id", bpe.token_count(ids).alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What length, repetition, capitals, symbols and copies remove from each language, in every order of these filters."""
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "quality", "toxic")
+    return filter_audit.audit(read_table(spark, folder, "documents"), "doc_id", "text", "lang", labels)
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a 16-byte code, with its error and that of all embeddings of its label."""
+    coded, entries = vector_codes.compress(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    return coded.select(
+        F.col("id").alias("vec_id"), "code", "error", F.col("group_error").alias("label_error"), F.lit(vector_codes.digest(entries)).alias("codebooks_sha256")
+    )
