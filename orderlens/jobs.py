@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import columns, filters, joins, profiles, validation, versions
 from orderlens.operators.filters import DEFAULT_YEAR
-from orderlens.plans import models, order_views, payment_views, report, report_views, sketches
+from orderlens.plans import closing, cohorts, ledger, models, order_views, outages, payment_views, report, report_views, sketches
 from orderlens.runtime import work_folder
 from orderlens.sources import lines as raw_lines
 from orderlens.sources import tables
 from orderlens.sources.sinks import save_table
-from orderlens.streaming import eventtime, joins as stream_joins, landing, merge
+from orderlens.streaming import eventtime, joins as stream_joins, landing, merge, recovery
 from orderlens.streaming import report as stream_report
 from orderlens.streaming.sources import file_stream
 
@@ -397,6 +397,27 @@ def payment_delay_by_method(spark: SparkSession, folder: str) -> DataFrame:
     return payment_views.payment_delay_by_method(pairs)
 
 
+def order_ledger(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the trusted order table and its two quarantines in ``target``; return the table."""
+    target = target or work_folder(spark, "order_ledger")
+    return ledger.rebuild_ledger(spark, tables.orders(spark, folder), tables.payments(spark, folder), target)
+
+
+def monthly_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Declined-legitimate orders per month as known when the month closed and as known now."""
+    return closing.monthly_close_restatement(tables.orders(spark, folder), tables.payments(spark, folder))
+
+
+def decline_outage_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Declines per UTC day and method against the 28 days before, with an alert for outages."""
+    return outages.decline_outage_days(tables.payments(spark, folder))
+
+
+def retention_after_decline(spark: SparkSession, folder: str) -> DataFrame:
+    """How many new customers order again, by month of and fate of their first order."""
+    return cohorts.retention_after_decline(_current(spark, folder), tables.payments(spark, folder))
+
+
 # -- approximate -------------------------------------------------------------------
 
 
@@ -531,3 +552,12 @@ def stream_order_payment_join(spark: SparkSession, folder: str, year: int = DEFA
         _stream(spark, folder, "pedidos"), _stream(spark, folder, "pagamentos"), f"{out}/relatorio", f"{out}/checkpoint", year
     )
     return spark.read.parquet(f"{out}/relatorio")
+
+
+def stream_recovery_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers whose order was legitimately declined and not approved within a day, kept as payments arrive."""
+    out = work_folder(spark, "recovery_contacts")
+    recovery.keep_contacts(
+        spark, _stream(spark, folder, "pagamentos"), tables.orders(spark, folder), f"{out}/contatos", f"{out}/mudancas", f"{out}/checkpoint"
+    )
+    return spark.read.parquet(f"{out}/contatos")

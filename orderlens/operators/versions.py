@@ -144,3 +144,17 @@ def order_correction_history(orders: DataFrame) -> DataFrame:
             "recebido_em",
         )
     )
+
+
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Every delivered version of an order: one row per id, arrival and file.
+
+    ``versao`` holds the order's fields.  ``unica`` is false where that file had different rows for
+    the id, so that none of them can be taken.  An id has at most one row per delivered file.
+    """
+    row = F.struct(*[F.col(c) for c in _VERSION_FIELDS])
+    return (
+        orders.where(F.col("ID_PEDIDO").isNotNull())
+        .groupBy("ID_PEDIDO", "recebido_em", "arquivo")
+        .agg(F.max(row).alias("versao"), F.min(row).eqNullSafe(F.max(row)).alias("unica"))
+    )

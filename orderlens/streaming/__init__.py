@@ -9,6 +9,7 @@ a stopped job resumes where it stopped without losing or repeating a file:
 * :mod:`.merge`     -- upsert arriving order files into a table keyed by id.
 * :mod:`.eventtime` -- event-time windows with a lateness bound, the audit of
   late rows, and de-duplication with 24 hours of state.
+* :mod:`.recovery`  -- buyers to win back after a decline.
 * :mod:`.joins`     -- order stream joined with the payment stream in a time bound.
 
 Deliveries are identified by their arrival time ``recebido_em``; files are

@@ -17,7 +17,7 @@ from orderlens import jobs
 from orderlens.plans.report import declined_legit_rows
 from orderlens.sources import tables
 from orderlens.sqlfiles import read_sql
-from orderlens.streaming import eventtime, landing, merge
+from orderlens.streaming import eventtime, landing, merge, recovery
 from orderlens.streaming import report as stream_report
 from orderlens.streaming.sources import file_stream
 from orderlens.operators.versions import current_orders
@@ -86,6 +86,15 @@ def test_dedupe_across_restarts(spark, folder, scratch):
     assert_same_rows(spark_rows(kept), duck_rows(folder, read_sql("orderlens.streaming", "stream_dedupe_payments")), "dedupe")
 
 
+def test_recovery_contacts_across_restarts(spark, folder, scratch):
+    table, changes, ckpt = (os.path.join(scratch, x) for x in ("contatos", "mudancas", "ckpt"))
+    shop = tables.orders(spark, folder)
+    _two_rounds(spark, folder, "pagamentos", scratch, lambda s: recovery.keep_contacts(spark, s, shop, table, changes, ckpt))
+    expected = duck_rows(folder, read_sql("orderlens.streaming", "stream_recovery_contacts"))
+    assert expected
+    assert_same_rows(spark_rows(spark.read.parquet(table)), expected, "contacts")
+
+
 def test_merge_across_restarts(spark, folder, scratch):
     state, ckpt = os.path.join(scratch, "alvo"), os.path.join(scratch, "ckpt")
     _two_rounds(spark, folder, "pedidos", scratch, lambda s: merge.merge_order_files(spark, s, state, ckpt))
