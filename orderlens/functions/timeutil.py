@@ -9,7 +9,7 @@ plain timestamp constants that Parquet scans can push down.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions._cols import ColumnOrName, as_column
@@ -37,6 +37,14 @@ def parse_feed_time(text: ColumnOrName) -> Column:
     return F.when(F.typeof(t) == "timestamp", t.try_cast("timestamp")).otherwise(F.when(t.rlike(FEED_TIME_SHAPE), parsed))
 
 
+def time_column(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` as a time: text is read as feed times, NULL where malformed.
+
+    A column of timestamps is returned untouched, so that filters on it still reach the scan.
+    """
+    return parse_feed_time(name) if df.schema[name].dataType.typeName() == "string" else F.col(name)
+
+
 def utc_instant(text: str) -> Column:
     """A timestamp literal for an ISO text read as UTC, e.g. ``2025-01-01T00:00:00``."""
     return F.lit(text + "Z").cast("timestamp")

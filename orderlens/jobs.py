@@ -119,10 +119,10 @@ def parse_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the parsed order feed and the quarantine of bad lines; return the quarantine."""
+    """Write the feed of good order lines and the quarantine of bad ones; return the quarantine."""
     out = work_folder(spark, "order_lines")
     lines = tables.order_lines(spark, folder)
-    raw_lines.parse_order_lines(lines).write.mode("overwrite").parquet(f"{out}/pedidos")
+    raw_lines.parse_order_lines(lines, good_only=True).write.mode("overwrite").parquet(f"{out}/pedidos")
     raw_lines.quarantine_order_lines(lines).write.mode("overwrite").parquet(f"{out}/quarentena")
     return spark.read.parquet(f"{out}/quarentena")
 
@@ -266,9 +266,10 @@ def declined_legit_report_all_years(spark: SparkSession, folder: str) -> DataFra
     return report_views.declined_legit_report_all_years(tables.orders(spark, folder), tables.payments(spark, folder))
 
 
-def approx_top_products_declined_legit(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The top 20 products by report rows."""
-    return sketches.approx_top_products(_report_rows_with(spark, folder, year, ["PRODUTO"]))
+def approx_top_products_declined_legit(spark: SparkSession, folder: str) -> DataFrame:
+    """The top 20 products by report rows of all years."""
+    dated = tables.orders(spark, folder).where(F.col("DATA_CRIACAO").isNotNull())
+    return sketches.approx_top_products(report_views.with_order_fields(dated, tables.payments(spark, folder), ["PRODUTO"]))
 
 
 # -- payments ----------------------------------------------------------------------

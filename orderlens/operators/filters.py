@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderlens.functions.predicates import is_declined, is_declined_legitimate, is_legitimate
-from orderlens.functions.timeutil import in_utc_year
+from orderlens.functions.timeutil import in_utc_year, time_column
 
 DEFAULT_YEAR = 2025
 
@@ -30,5 +30,8 @@ def filter_declined_legitimate(payments: DataFrame) -> DataFrame:
 
 
 def filter_order_year(orders: DataFrame, year: int = DEFAULT_YEAR, column: str = "DATA_CRIACAO") -> DataFrame:
-    """Orders created in UTC calendar year ``year`` (a pushed-down range)."""
-    return orders.where(in_utc_year(column, year))
+    """Orders created in UTC calendar year ``year`` (a pushed-down range).
+
+    Times may also be feed text; malformed text is in no year.
+    """
+    return orders.where(in_utc_year(time_column(orders, column), year))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import order_total
+from orderlens.functions.timeutil import time_column
 from orderlens.operators.filters import DEFAULT_YEAR, filter_declined_legitimate, filter_order_year
 from orderlens.operators.joins import pair_orders_payments
 from orderlens.sources.files import read_orders, read_payments
@@ -47,7 +48,7 @@ def report_pairs(orders: DataFrame, payments: DataFrame, tiebreak: bool = False)
         "ID_PEDIDO",
         "UF",
         order_total().alias("valor_total"),
-        F.col("DATA_CRIACAO").cast("timestamp").alias("DATA_CRIACAO"),
+        time_column(orders, "DATA_CRIACAO").cast("timestamp").alias("DATA_CRIACAO"),
     )
     tie_cols = [c for c in TIE_COLUMNS if c in payments.columns]
     p = payments.withColumn(TIE, F.xxhash64(*tie_cols)) if tiebreak and tie_cols else payments

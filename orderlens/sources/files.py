@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.sources.lines import CSV_OPTIONS, ORDER_TEXT_SCHEMA, PAYMENT_READ_SCHEMA, typed_order_fields
+from orderlens.sources.lines import CSV_OPTIONS, ORDER_TEXT_SCHEMA, line_value, payment_rows, typed_order_fields
 
 
 def read_orders(spark: SparkSession, path: str, with_source: bool = False, **options: str) -> DataFrame:
@@ -43,14 +43,17 @@ def read_orders(spark: SparkSession, path: str, with_source: bool = False, **opt
     return raw.select(*cols)
 
 
-def read_payments(spark: SparkSession, path: str, with_source: bool = False, **options: str) -> DataFrame:
+def read_payments(spark: SparkSession, path: str, with_source: bool = False, mode: str = "PERMISSIVE", **options: str) -> DataFrame:
     """Read payment JSON Lines files into the declared payment columns.
 
-    A line holding an array gives one row per element; an invalid line gives a
-    row of NULLs; a wrong-typed value nulls that field only.  Extra reader
-    ``options`` (for example ``mode="FAILFAST"``) override the defaults.
+    The lines follow the rules of :func:`orderlens.sources.lines.parse_payment_lines`: a line
+    holding an array gives one row per element, an invalid line a row of NULLs, and a wrong-typed
+    value nulls that field only.  With ``mode="FAILFAST"`` an invalid line stops the job.  Extra
+    ``options`` go to Spark's text reader.
     """
-    df = spark.read.schema(PAYMENT_READ_SCHEMA).option("mode", "PERMISSIVE").options(**options).json(path)
-    if with_source:
-        return df.select(F.col("_metadata.file_path").alias("arquivo"), *PAYMENT_READ_SCHEMA.fieldNames())
-    return df
+    lines = spark.read.options(**options).text(path)
+    if mode.upper() == "FAILFAST":
+        broken = F.raise_error(F.concat(F.lit("not valid JSON: "), "value")).cast("string")
+        lines = lines.withColumn("value", F.when(line_value(F.col("value")).isNull(), broken).otherwise(F.col("value")))
+    source = [F.col("_metadata.file_path").alias("arquivo")] if with_source else []
+    return payment_rows(lines.select(*source, "value"), "value")

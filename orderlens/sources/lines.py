@@ -6,8 +6,8 @@ functions here turn such a table into typed feed rows with the same rules the
 file readers in :mod:`orderlens.sources.files` apply, and set aside the lines
 that break the feed contract so they can be inspected and redelivered.
 
-All parsing is done by Spark's CSV and JSON parsers (``from_csv``,
-``from_json``) and variant functions; no line passes through Python.
+All parsing is done by Spark's CSV parser (``from_csv``) and variant functions;
+no line passes through Python.
 """
 
 from __future__ import annotations
@@ -29,17 +29,18 @@ from orderlens.sources.schemas import (
 
 # Order fields read as text first; typing happens in typed_order_fields.
 ORDER_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ORDER_COLUMNS])
-CSV_OPTIONS = {"sep": ";", "quote": '"', "mode": "PERMISSIVE"}
+# A quote inside a quoted field is doubled; a backslash is an ordinary character.
+CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Spark puts a line here when it does not have as many fields as the schema.
+_MISFIT = "_misfit"
 
 # What counts as a plain number in a CSV field: optional sign, digits with an
 # optional fraction (dot only) and exponent for doubles; digits for integers.
 PLAIN_DOUBLE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
-# Split on ';' outside double quotes, to count the fields of a CSV line.
-_FIELD_SEPARATOR = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 ORDER_FIELD_COUNT = len(ORDER_COLUMNS)
+_LINE_SCHEMA = ", ".join(f"{c} string" for c in [*ORDER_COLUMNS, _MISFIT])
 
 
 def glob_regex(glob: str) -> str:
@@ -93,32 +94,34 @@ def _order_text(lines: DataFrame, glob: str) -> DataFrame:
         "arquivo",
         "linha",
         "texto",
-        F.from_csv(F.col("texto"), ORDER_TEXT_SCHEMA.simpleString(), CSV_OPTIONS).alias("_f"),
+        F.from_csv(F.col("texto"), _LINE_SCHEMA, {**CSV_OPTIONS, "columnNameOfCorruptRecord": _MISFIT}).alias("_f"),
     )
 
 
-def parse_order_lines(lines: DataFrame, glob: str = ORDER_FEED_GLOB) -> DataFrame:
+def parse_order_lines(lines: DataFrame, glob: str = ORDER_FEED_GLOB, good_only: bool = False) -> DataFrame:
     """Typed order rows from raw lines of order CSV files.
 
     Only files matching ``glob`` count and line 1 of each file is its header,
     skipped whatever it says.  Fields split on ``;`` (a double-quoted field may
     hold ``;``) and bind by position; missing fields are NULL and extra fields
     are dropped.  Output: ``arquivo``, ``linha`` and the declared order columns.
+    With ``good_only`` the lines that :func:`quarantine_order_lines` sets aside are left out.
     """
     t = _order_text(lines, glob)
+    if good_only:
+        t = t.where(order_line_problem(F.col("_f")).isNull())
     return t.select("arquivo", "linha", *typed_order_fields(F.col("_f")))
 
 
-def order_line_problem(texto: Column, fields: Column) -> Column:
+def order_line_problem(fields: Column) -> Column:
     """Short reason a data line breaks the order layout, or NULL when it fits."""
-    n = F.size(F.split(texto, _FIELD_SEPARATOR, -1))
     raw, typed = _typed_fields(fields)
 
     def unparsed(c: str) -> Column:
         return raw[c].isNotNull() & typed[c].isNull()
 
     return (
-        F.when(n != ORDER_FIELD_COUNT, F.format_string("field count %d, expected %d", n, F.lit(ORDER_FIELD_COUNT)))
+        F.when(fields.getField(_MISFIT).isNotNull(), F.lit(f"not {ORDER_FIELD_COUNT} fields"))
         .when(raw["ID_PEDIDO"].isNull(), F.lit("empty order id"))
         .when(unparsed("VALOR_UNITARIO"), F.lit("price is not a number"))
         .when(unparsed("QUANTIDADE"), F.lit("quantity is not an integer"))
@@ -136,7 +139,7 @@ def quarantine_order_lines(lines: DataFrame, glob: str = ORDER_FEED_GLOB) -> Dat
     """
     t = _order_text(lines, glob)
     return (
-        t.select("arquivo", "linha", "texto", order_line_problem(F.col("texto"), F.col("_f")).alias("motivo"))
+        t.select("arquivo", "linha", "texto", order_line_problem(F.col("_f")).alias("motivo"))
         .where(F.col("motivo").isNotNull())
     )
 
@@ -144,7 +147,60 @@ def quarantine_order_lines(lines: DataFrame, glob: str = ORDER_FEED_GLOB) -> Dat
 # -- payments -----------------------------------------------------------------
 
 PAYMENT_READ_SCHEMA = nullable(PAYMENT_SCHEMA)
-_PAYMENT_ARRAY = T.ArrayType(PAYMENT_READ_SCHEMA)
+
+# JSON value kinds accepted per known payment key (variant type names).
+_NUMBER = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_STRING = "^STRING$"
+_TEXT = "^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_BOOLEAN = "^BOOLEAN$"
+_OBJECT = "^OBJECT.*$"
+# Ends the array that a line is put in; see line_value.
+_END = "end of the line"
+
+
+def line_value(texto: Column) -> Column:
+    """The one JSON value that a line consists of, as a variant; NULL when the line is anything else.
+
+    Spark's parser stops after the first value and ignores what follows.  So the line is put in an
+    array before a mark, which is the second element only if nothing else follows the value.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), texto, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.variant_get(both, "$[0]", "variant"))
+
+
+def _kind(value: Column) -> Column:
+    return F.schema_of_variant(value)
+
+
+def _payment_fields(o: Column) -> list[Column]:
+    """The declared payment columns from one JSON object; a value of the wrong type is NULL."""
+
+    def take(path: str, kinds: str, dtype: str) -> Column:
+        return F.when(_kind(F.variant_get(o, path, "variant")).rlike(kinds), F.try_variant_get(o, path, dtype))
+
+    review = F.struct(
+        take("$.avaliacao_fraude.fraude", _BOOLEAN, "boolean").alias("fraude"), take("$.avaliacao_fraude.score", _NUMBER, "double").alias("score")
+    )
+    return [
+        take("$.id_pedido", _TEXT, "string").alias("id_pedido"),
+        take("$.forma_pagamento", _TEXT, "string").alias("forma_pagamento"),
+        take("$.valor_pagamento", _NUMBER, "double").alias("valor_pagamento"),
+        take("$.status", _BOOLEAN, "boolean").alias("status"),
+        take("$.data_processamento", _TEXT, "string").alias("data_processamento"),
+        F.when(_kind(F.variant_get(o, "$.avaliacao_fraude", "variant")).rlike(_OBJECT), review).alias("avaliacao_fraude"),
+    ]
+
+
+def payment_rows(lines: DataFrame, texto: str = "texto") -> DataFrame:
+    """Typed payments from the JSON text in column ``texto``, which they replace; see :func:`parse_payment_lines`."""
+    kept = [c for c in lines.columns if c != texto]
+    elements = F.try_variant_get("_v", "$", "array<variant>")
+    objects = F.forall(elements, lambda o: _kind(o).rlike(_OBJECT))
+    return (
+        lines.select(*kept, line_value(F.col(texto)).alias("_v"))
+        .select(*kept, F.explode(F.when(_kind(F.col("_v")).startswith("ARRAY") & objects, elements).otherwise(F.array("_v"))).alias("_o"))
+        .select(*kept, *_payment_fields(F.col("_o")))
+    )
 
 
 def parse_payment_lines(lines: DataFrame, glob: str = PAYMENT_FEED_GLOB) -> DataFrame:
@@ -155,28 +211,14 @@ def parse_payment_lines(lines: DataFrame, glob: str = PAYMENT_FEED_GLOB) -> Data
     field NULL.  Fields bind by exact key; a value of the wrong JSON type nulls
     that field only; a JSON number in a text field becomes its text.
     """
-    texto = F.col("texto")
-    as_array = F.when(F.ltrim(texto).startswith("["), F.from_json(texto, _PAYMENT_ARRAY))
-    as_object = F.array(F.from_json(texto, PAYMENT_READ_SCHEMA))
-    return (
-        lines.where(in_glob(F.col("arquivo"), glob))
-        .select("arquivo", "linha", F.explode(F.coalesce(as_array, as_object)).alias("_p"))
-        .select("arquivo", "linha", *[F.col("_p").getField(c).alias(c) for c in PAYMENT_READ_SCHEMA.fieldNames()])
-    )
-
-
-# JSON value kinds accepted per known payment key (variant type names).
-_NUMBER = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_STRING = "^STRING$"
-_BOOLEAN = "^BOOLEAN$"
-_OBJECT = "^OBJECT.*$"
+    return payment_rows(lines.where(in_glob(F.col("arquivo"), glob)).select("arquivo", "linha", "texto"))
 
 
 def payment_line_problem(texto: Column) -> Column:
     """Short reason a payment line breaks the payment schema, or NULL when it fits."""
-    parsed = F.call_function("try_parse_json", texto)
-    kind = F.call_function("schema_of_variant", parsed)
-    elements = F.call_function("try_variant_get", parsed, F.lit("$"), F.lit("array<variant>"))
+    parsed = line_value(texto)
+    kind = _kind(parsed)
+    elements = F.try_variant_get(parsed, "$", "array<variant>")
     first_bad = F.try_element_at(
         F.filter(F.transform(elements, _object_problem), lambda r: r.isNotNull()),
         F.lit(1),
@@ -191,21 +233,18 @@ def payment_line_problem(texto: Column) -> Column:
 def _object_problem(o: Column) -> Column:
     """Column version of the per-object payment checks."""
 
-    def at(path: str) -> Column:
-        return F.call_function("variant_get", o, F.lit(path))
-
     def kind(path: str) -> Column:
-        return F.call_function("schema_of_variant", at(path))
+        return _kind(F.variant_get(o, path, "variant"))
 
     def present(path: str) -> Column:
-        return at(path).isNotNull() & (kind(path) != F.lit("VOID"))
+        return kind(path).isNotNull() & (kind(path) != F.lit("VOID"))
 
     def wrong(path: str, allowed: str) -> Column:
         return present(path) & ~kind(path).rlike(allowed)
 
     return (
-        F.when(~F.call_function("schema_of_variant", o).rlike(_OBJECT), F.lit("not a JSON object"))
-        .when(wrong("$.id_pedido", "^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"), F.lit("id_pedido has a wrong type"))
+        F.when(~_kind(o).rlike(_OBJECT), F.lit("not a JSON object"))
+        .when(wrong("$.id_pedido", _TEXT), F.lit("id_pedido has a wrong type"))
         .when(wrong("$.forma_pagamento", _STRING), F.lit("forma_pagamento is not text"))
         .when(wrong("$.valor_pagamento", _NUMBER), F.lit("valor_pagamento is not a number"))
         .when(wrong("$.status", _BOOLEAN), F.lit("status is not a boolean"))

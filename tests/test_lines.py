@@ -86,8 +86,7 @@ def test_parse_order_lines(spark):
 def test_quarantine_order_lines(spark):
     bad = {r.linha: r.motivo for r in quarantine_order_lines(_lines(spark, ORDER_LINES)).collect()}
     assert sorted(bad) == [3, 4, 5, 6, 7, 8]
-    assert "field count 5" in bad[5]
-    assert "field count 8" in bad[6]
+    assert bad[5] == bad[6] == "not 7 fields"
     assert bad[7] == "empty order id"
     assert bad[3] == "price is not a number"
     assert "creation time" in bad[4]
@@ -128,6 +127,33 @@ def test_quarantine_payment_lines(spark):
     assert bad[9] == "not a JSON object"
 
 
+def test_quotes_in_order_lines(spark):
+    texts = ['A1;"TV 32"" LED";1;2;;SP;3', 'A2;TV 32" LED;1;2;;SP;3', 'A3;"back\\";1;2;;SP;3', 'A4;"open;1;2;;SP;3', 'A5;"";1;2;;SP;3', "A6;x;1;2;;SP;3;"]
+    table = _lines(spark, [(OF, i + 2, t) for i, t in enumerate(texts)])
+    assert [r.PRODUTO for r in sorted(parse_order_lines(table).collect())] == ['TV 32" LED', 'TV 32" LED', "back\\", "open;1;2;;SP;3", None, "x"]
+    assert sorted(r.linha for r in quarantine_order_lines(table).collect()) == [5, 7]
+    assert sorted(r.linha for r in parse_order_lines(table, good_only=True).collect()) == [2, 3, 4, 6]
+
+
+def test_values_of_the_wrong_type_and_lines_that_go_on(spark):
+    texts = [
+        '{"id_pedido": true, "valor_pagamento": "NaN", "forma_pagamento": {"a": 1}, "data_processamento": [1], "status": true}',
+        '{"id_pedido": "A", "status": true} lixo',
+        "{'id_pedido': 'A', 'status': true}",
+        '{"id_pedido": "A", "status": true}, {"id_pedido": "B", "status": true}',
+        '{"id_pedido": "A", "status": true}]',
+        "",
+        '{"id_pedido": "A", "status": true} ',
+        '[{"id_pedido": "A", "status": true}, 5]',
+        '{"id_pedido": "A", "status": true, "avaliacao_fraude": [], "valor_pagamento": 1e2}',
+    ]
+    table = _lines(spark, [(PF, i, t) for i, t in enumerate(texts)])
+    rows = [tuple(r)[2:] for r in sorted(parse_payment_lines(table).collect(), key=lambda r: r.linha)]
+    none, a = (None,) * 6, ("A", None, None, True, None, None)
+    assert rows == [(None, None, None, True, None, None), none, none, none, none, none, a, none, ("A", None, 100.0, True, None, None)]
+    assert sorted(r.linha for r in quarantine_payment_lines(table).collect()) == [0, 1, 2, 3, 4, 5, 7, 8]
+
+
 def test_select_feed_files(spark):
     got = {(r.arquivo, r.feed, r.linhas) for r in select_feed_files(_lines(spark, ORDER_LINES), _lines(spark, PAYMENT_LINES)).collect()}
     assert got == {(OF, "pedidos", 8), (PF, "pagamentos", 9)}

@@ -237,3 +237,17 @@ def test_readers_can_fail_fast(spark, scratch):
         read_payments(spark, f"{scratch}/p/*.json.gz", mode="FAILFAST").collect()
     with pytest.raises(Exception):
         read_orders(spark, f"{scratch}/o/*.csv.gz", mode="FAILFAST").collect()
+
+
+def test_creation_times_may_be_text(spark):
+    from orderlens.operators.filters import filter_order_year
+    from tests.fixtures import order, orders, payment, payments
+
+    times = ["2025-01-01T00:00:00", "2025-12-31T23:59:59", "2026-01-01T00:00:00", "2025-02-30T00:00:00", "2025-05-05", "soon", "", None]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(times)], "id string, t string")
+    shop = orders(spark, [order(str(i)) for i in range(len(times))]).drop("DATA_CRIACAO")
+    shop = shop.join(rows, shop["ID_PEDIDO"] == rows["id"]).drop("id").withColumnRenamed("t", "DATA_CRIACAO")
+    assert sorted(r["ID_PEDIDO"] for r in filter_order_year(shop, 2025).collect()) == ["0", "1"]
+    found = declined_legit_report(shop, payments(spark, [payment(str(i)) for i in range(len(times))]), 2025)
+    assert found.schema["data_pedido"].dataType.typeName() == "timestamp"
+    assert [(r["id_pedido"], r["data_pedido"].timestamp()) for r in found.collect()] == [("0", 1735689600.0), ("1", 1767225599.0)]

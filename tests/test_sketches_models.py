@@ -85,16 +85,15 @@ def test_approx_median_total_ranks(spark, any_folder):
 def test_top_products_are_heavy_hitters(spark, any_folder):
     small_folder = any_folder
     got = {r.PRODUTO: r.linhas for r in jobs.approx_top_products_declined_legit(spark, small_folder).collect()}
-    rows = declined_legit_rows(tables.orders(spark, small_folder), tables.payments(spark, small_folder))
-    n = rows.count()
     from orderlens.plans.report_views import with_order_fields
-    from orderlens.operators.filters import filter_order_year
 
+    dated = tables.orders(spark, small_folder).where("DATA_CRIACAO is not null")
     exact = {
         r.PRODUTO: r.c
-        for r in with_order_fields(filter_order_year(tables.orders(spark, small_folder)), tables.payments(spark, small_folder), ["PRODUTO"])
+        for r in with_order_fields(dated, tables.payments(spark, small_folder), ["PRODUTO"])
         .groupBy("PRODUTO").agg(F.count(F.lit(1)).alias("c")).collect()
     }
+    n = sum(exact.values())
     counts = sorted(exact.values(), reverse=True)
     twentieth = counts[min(19, len(counts) - 1)]
     assert len(got) == min(20, len(exact))
