@@ -58,6 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made by :func:`work_folder` in this run."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the committed state versions in ``folder``, ascending."""
     fs, p, jvm = _fs(spark, folder)
