@@ -89,7 +89,8 @@ def nearest_codes(queries: DataFrame, table: DataFrame, k: int = 10, segments: i
     finished: list[DataFrame] = []
     for radius in range(width + 1):
         probes = pending.mapInArrow(lambda it, r=radius: _probes(it, r, segments), "query long, segment int, value long")
-        found = probes.join(index, ["segment", "value"])
+        # Spark cannot know how many probes there will be; without the hint it would broadcast them.
+        found = probes.join(index.hint("shuffle_hash"), ["segment", "value"])
         # A code may come up in several segments and rounds; it is taken where its segment is closest, the first such.
         apart = [F.bit_count(_segment(F.col("query").bitwiseXOR(F.col("code")), i, width)) for i in range(segments)]
         once = [(F.col("segment") == i) | (apart[i] > radius) | ((apart[i] == radius) & (F.col("segment") < i)) for i in range(segments)]

@@ -200,7 +200,8 @@ def plan_mix(sized: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame]:
     targets = source_targets(sized, mix)
     docs = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     pieces = with_pieces(place(docs.select("source_no", "order_key", "size", "row")), mix.block_words)
-    spans = draw_slots(targets, mix).join(pieces, ["source_no", "block"]).select("shard", "slot", "place", "row", "from_word", "n_words")
+    # Spark cannot know how many slots there will be; without the hint it would broadcast them.
+    spans = draw_slots(targets, mix).hint("merge").join(pieces, ["source_no", "block"]).select("shard", "slot", "place", "row", "from_word", "n_words")
     return docs, spans
 
 

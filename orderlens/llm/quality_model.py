@@ -12,7 +12,7 @@ their own.  Repeated rows each count.  Existing columns named like the results a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,6 @@ class SiteEvidence:
     host_col: str = "source"
     path_col: str = "lang"
     threshold: float = 0.5
-    sample_rows: int = 20_000
 
 
 def form(text: Column) -> Column:
@@ -45,10 +44,9 @@ def form(text: Column) -> Column:
     return F.struct(*[v.alias(name) for name, v in zip(FEATURES, scaled)])
 
 
-def fit_form(labelled: DataFrame, sample_rows: int) -> Logistic:
-    """Learn ``quality`` (0 or 1) from the texts of a fixed sample of ``labelled`` (``id``, ``text``, ``quality``)."""
-    sample = labelled.filter("quality in (0, 1)").orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    return fit_logistic(sample.select("quality", form(F.col("text")).alias("f")).select("quality", "f.*"), FEATURES, "quality")
+def fit_form(labelled: DataFrame) -> Logistic:
+    """Learn ``quality`` (0 or 1) from ``labelled`` texts (``text``, ``quality``), which the caller bounds."""
+    return fit_logistic(labelled.filter("quality in (0, 1)").select("quality", form(F.col("text")).alias("f")).select("quality", "f.*"), FEATURES, "quality")
 
 
 def shrink(groups: DataFrame, prior: str, out: str) -> DataFrame:
@@ -79,11 +77,16 @@ def site_rates(scored: DataFrame) -> tuple[DataFrame, float]:
     return shrink(paths.join(hosts, paths["host"].eqNullSafe(hosts["of"])), "host_rate", "path_rate").select("host", "path", "host_rate", "path_rate"), mean
 
 
-def classify(docs: DataFrame, text_col: str, labelled: DataFrame, how: SiteEvidence = SiteEvidence()) -> DataFrame:
-    """``docs`` with ``text_score`` (its text alone), ``host_rate``, ``path_rate``, ``quality_score`` and ``good``."""
-    model = fit_form(labelled, how.sample_rows)
-    found, host, path = private("form", "host", "path")
-    scored = docs.withColumn(found, form(F.col(text_col))).withColumn("text_score", sigmoid(model.log_odds(lambda name: F.col(found)[name]))).drop(found)
+def score_texts(docs: DataFrame, text_col: str, labelled: DataFrame) -> DataFrame:
+    """``docs`` with ``text_score``, the evidence of each text alone."""
+    model = fit_form(labelled)
+    (found,) = private("form")
+    return docs.withColumn(found, form(F.col(text_col))).withColumn("text_score", sigmoid(model.log_odds(lambda name: F.col(found)[name]))).drop(found)
+
+
+def weigh_sites(scored: DataFrame, how: SiteEvidence = SiteEvidence()) -> DataFrame:
+    """Documents with a ``text_score`` with ``host_rate``, ``path_rate``, ``quality_score`` and ``good``."""
+    host, path = private("host", "path")
     rates, mean = site_rates(scored.select(F.col(how.host_col).alias("host"), F.col(how.path_col).alias("path"), F.col("text_score").alias("p")))
     rates = save(rates, "quality_rates").select(F.col("host").alias(host), F.col("path").alias(path), "host_rate", "path_rate")
     odds = lambda p: F.log(F.greatest(p, F.lit(1e-6)) / F.greatest(1 - p, F.lit(1e-6)))
@@ -92,6 +95,16 @@ def classify(docs: DataFrame, text_col: str, labelled: DataFrame, how: SiteEvide
     return joined.withColumn("quality_score", score).withColumn("good", F.col("quality_score") >= how.threshold)
 
 
+def classify(docs: DataFrame, text_col: str, labelled: DataFrame, how: SiteEvidence = SiteEvidence()) -> DataFrame:
+    """``docs`` with ``text_score`` (its text alone), ``host_rate``, ``path_rate``, ``quality_score`` and ``good``."""
+    return weigh_sites(score_texts(docs, text_col, labelled), how)
+
+
 def keep_good(docs: DataFrame, text_col: str, labelled: DataFrame, how: SiteEvidence = SiteEvidence()) -> DataFrame:
-    """The documents classified as good, with the columns of ``docs``."""
-    return classify(docs, text_col, labelled, how).filter("good").select(docs.columns)
+    """The documents classified as good, unchanged."""
+    # Whole rows travel in one column, so that theirs can have any names.
+    (row,) = private("row")
+    part = lambda name: f"`{row}`.`{name}`"
+    rows = docs.select(F.struct("*").alias(row))
+    good = classify(rows, part(text_col), labelled, replace(how, host_col=part(how.host_col), path_col=part(how.path_col))).filter("good")
+    return good.select(f"{row}.*")

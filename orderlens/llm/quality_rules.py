@@ -143,14 +143,19 @@ def judge(docs: DataFrame, host_col: str, text_col: str = "text", keep_text: boo
     judged = judged.withColumn(text_col, F.when(~F.col("base_failed"), F.col(text_col))) if keep_text else judged.drop(text_col)
     judged = save(judged.drop("host_failure_rate", "kept"), "quality_rules")
     (host,) = private("host")
-    rates = host_failure_rates(judged, host_col).select(F.col("host").alias(host), F.col("failure_rate").alias("host_failure_rate"))
+    # Saved, so that Spark knows how few hosts there are and need not shuffle the documents.
+    rates = save(host_failure_rates(judged, host_col), "host_failure_rates").select(F.col("host").alias(host), F.col("failure_rate").alias("host_failure_rate"))
     return (
-        judged.join(rates, judged[host_col].eqNullSafe(rates[host]), "left")
+        judged.join(rates, F.col(host_col).eqNullSafe(F.col(host)), "left")
         .drop(host)
         .withColumn("kept", ~F.col("base_failed") & (F.col("host_failure_rate") <= limits.max_host_failure_rate))
     )
 
 
 def keep_good(docs: DataFrame, host_col: str, text_col: str = "text", limits: RuleLimits = RuleLimits()) -> DataFrame:
-    """The documents that pass, with the columns of ``docs``."""
-    return judge(docs, host_col, text_col, True, limits).filter("kept").select(docs.columns)
+    """The documents that pass, unchanged."""
+    # Working columns get their own names here, and the caller's columns travel in one.
+    row, host, text = private("row", "host", "text")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]) if len(docs.columns) > 1 else F.lit(None)
+    judged = judge(docs.select(others.alias(row), F.col(f"`{host_col}`").alias(host), F.col(f"`{text_col}`").alias(text)), host, text, True, limits)
+    return judged.filter("kept").select(*[F.col(text if c == text_col else f"`{row}`.`{c}`").alias(c) for c in docs.columns])

@@ -21,7 +21,7 @@ from orderlens.llm import (
     vector_codes,
     warc,
 )
-from orderlens.llm.corpus import private, read_table
+from orderlens.llm.corpus import labelled_sample, private, read_table, save
 from orderlens.runtime import work_folder
 
 
@@ -67,21 +67,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document from its text and the record of its source."""
-    docs = read_table(spark, folder, "documents")
-    scored = quality_model.classify(docs.select("doc_id", "text", "source", "lang"), "text", labelled_documents(docs, read_table(spark, folder, "labels")))
-    return scored.select("doc_id", "source", "lang", "text_score", "host_rate", "path_rate", "quality_score", "good")
+    scored = quality_model.score_texts(read_table(spark, folder, "documents"), "text", quality_sample(spark, folder))
+    scored = save(scored.select("doc_id", "source", "lang", "text_score"), "text_scores")
+    return quality_model.weigh_sites(scored).select("doc_id", "source", "lang", "text_score", "host_rate", "path_rate", "quality_score", "good")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``id``, ``text``, ``quality`` and ``toxic`` of the documents that have labels."""
-    marks = labels.select(F.col("doc_id").alias("id"), "quality", "toxic").distinct()
-    return docs.select(F.col("doc_id").alias("id"), "text").join(marks, "id")
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of a bounded sample of documents with a ``quality`` label."""
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "quality").filter("quality in (0, 1)")
+    return labelled_sample(read_table(spark, folder, "documents"), "doc_id", "text", labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of two thirds of them."""
     docs = read_table(spark, folder, "documents")
-    model = toxicity.fit_toxicity(labelled_documents(docs, read_table(spark, folder, "labels")).filter(~_in_fold("id", 3, 1)))
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "toxic").filter("toxic in (0, 1)")
+    model = toxicity.fit_toxicity(labelled_sample(docs, "doc_id", "text", labels.filter(~_in_fold("id", 3, 1))))
     scored = toxicity.toxicity(docs.select("doc_id", "text"), "text", model)
     return scored.select("doc_id", _in_fold("doc_id", 3, 1).alias("held_out"), "score", "predicted")
 

@@ -70,7 +70,7 @@ class Distances:
         words, known = _WINDOW.findall(text.lower()), self.known
         if len(known) > KNOWN_WORDS:
             known.clear()
-        for w in {*words} - known.keys():
+        for w in {w for w in words if w not in known}:
             known[w] = self.saved(w)
         found = np.sort([x for x in map(known.__getitem__, words) if x >= SAVED[0]])
         numbers = len(found) - np.searchsorted(found, SAVED)
@@ -113,10 +113,10 @@ def telling_words(docs: DataFrame, limit: int = 2000, least: float = 20.0) -> li
     return [r["word"] for r in found.select("word").collect()][::-1]
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = 20_000, ordinary_words: int = 10) -> ToxicityModel:
-    """Learn from ``labelled`` texts (``id``, ``text``, ``toxic`` 0 or 1), a fixed sample of ``sample_rows`` of them."""
-    rows = labelled.select("id", "text", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
-    sample = save(rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows), "toxicity_sample")
+def fit_toxicity(labelled: DataFrame, ordinary_words: int = 10) -> ToxicityModel:
+    """Learn from ``labelled`` texts (``text``, ``toxic`` 0 or 1), which the caller bounds; see ``labelled_sample``."""
+    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
+    sample = save(rows, "toxicity_sample")
     toxic = telling_words(sample)
     words = sample.filter("toxic = 0").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))).alias("word"))
     usual = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(ordinary_words + len(toxic)).collect()
