@@ -59,12 +59,14 @@ def _probes(batches: Iterable[pa.RecordBatch], radius: int, segments: int) -> It
     width = BITS // segments
     masks = np.array([sum(1 << b for b in bits) for bits in combinations(range(width), radius)], dtype=np.int64)
     for batch in batches:
-        codes = batch.column(0).to_numpy()
-        for some in np.array_split(codes, max(len(codes) * len(masks) >> 20, 1)):
+        codes, limits = (c.to_numpy() for c in batch.columns)
+        pieces = max(len(codes) * len(masks) >> 20, 1)
+        for some, limit in zip(np.array_split(codes, pieces), np.array_split(limits, pieces)):
             for i in range(segments):
                 own = (some.view(np.uint64) >> np.uint64(i * width)).astype(np.int64) & ((1 << width) - 1)
                 value = (own[:, None] ^ masks).ravel()
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(some, len(masks))), pa.array(np.full(len(value), i, dtype=np.int32)), pa.array(value)], names=["query", "segment", "value"])
+                query, within = np.repeat(some, len(masks)), np.repeat(limit, len(masks))
+                yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(within), pa.array(np.full(len(value), i, dtype=np.int32)), pa.array(value)], names=["query", "limit", "segment", "value"])
 
 
 def _first(df: DataFrame, k: int, by: str, *order: str) -> DataFrame:
@@ -84,27 +86,31 @@ def nearest_codes(queries: DataFrame, table: DataFrame, k: int = 10, segments: i
     parts = F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _segment(F.col("code"), i, width).alias("value")) for i in range(segments)]))
     index = save(codes.select("code", "low", "ids", parts.alias("p")).select("code", "low", "ids", "p.*"), "hamming_index")
 
-    pending = save(queries.select(F.col("code").alias("query")).distinct(), "hamming_queries")
+    # ``limit`` is the k-th verified distance so far: what lies beyond it cannot be an answer.
+    pending = save(queries.select(F.col("code").alias("query"), F.lit(BITS).alias("limit")).distinct(), "hamming_queries")
     best: DataFrame | None = None
     finished: list[DataFrame] = []
     for radius in range(width + 1):
-        probes = pending.mapInArrow(lambda it, r=radius: _probes(it, r, segments), "query long, segment int, value long")
+        probes = pending.mapInArrow(lambda it, r=radius: _probes(it, r, segments), "query long, limit int, segment int, value long")
         # Spark cannot know how many probes there will be; without the hint it would broadcast them.
         found = probes.join(index.hint("shuffle_hash"), ["segment", "value"])
         # A code may come up in several segments and rounds; it is taken where its segment is closest, the first such.
         apart = [F.bit_count(_segment(F.col("query").bitwiseXOR(F.col("code")), i, width)) for i in range(segments)]
         once = [(F.col("segment") == i) | (apart[i] > radius) | ((apart[i] == radius) & (F.col("segment") < i)) for i in range(segments)]
-        for condition in once:
+        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        for condition in (*once, distance <= F.col("limit")):
             found = found.filter(condition)
-        found = found.select("query", "code", "low", "ids", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
+        found = found.select("query", "code", "low", "ids", distance.alias("distance"))
         if best is not None:
             found = found.unionByName(best)
         best = save(_first(found, k, "query", "distance", "low").drop("rank"), "hamming_best")
         covered = segments * (radius + 1) - 1 if radius < width else BITS
         within = F.sum(F.when(F.col("distance") <= covered, F.col("ids")).otherwise(0))
-        done = best.groupBy("query").agg(within.alias("n")).filter((F.col("n") >= k) | F.lit(radius == width)).select("query")
+        state = best.groupBy("query").agg(within.alias("n"), F.when(F.sum("ids") >= k, F.max("distance")).otherwise(BITS).alias("limit"))
+        done = state.filter((F.col("n") >= k) | F.lit(radius == width)).select("query")
         finished.append(best.join(done, "query", "left_semi"))
-        pending = save(pending.join(done, "query", "left_anti"), "hamming_queries")
+        limits = pending.drop("limit").join(state.select("query", "limit"), "query", "left").select("query", F.coalesce("limit", F.lit(BITS)).alias("limit"))
+        pending = save(limits.join(done, "query", "left_anti"), "hamming_queries")
         best = best.join(done, "query", "left_anti")
         if pending.isEmpty():
             break
