@@ -513,9 +513,8 @@ def stream_declined_legit_by_state(spark: SparkSession, folder: str, year: int =
 def merge_order_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert arriving order files into a keyed target; return the target."""
     out = work_folder(spark, "order_merge")
-    stream = _stream(spark, folder, "pedidos")
-    merge.merge_order_files(spark, stream, f"{out}/alvo", f"{out}/checkpoint")
-    return merge.read_merged_orders(spark, f"{out}/alvo", stream.schema)
+    merge.merge_order_files(_stream(spark, folder, "pedidos"), f"{out}/alvo", f"{out}/checkpoint")
+    return merge.read_merged_orders(spark, f"{out}/alvo")
 
 
 def _windowed_counts_run(spark: SparkSession, folder: str) -> tuple[str, object]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,81 +39,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/orderlens/{name}/{uuid.uuid4().hex}"
 
 
-# -- versioned state ---------------------------------------------------------
-# Incremental jobs keep their state as Parquet versions ``v=<batch>`` under a
-# folder.  A version is committed when Spark's ``_SUCCESS`` marker exists, and
-# a re-run of batch N rewrites version N from the last version before N, so a
-# batch that failed half-way is simply redone.
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller made by :func:`work_folder` in this run."""
-    fs, p, _ = _fs(spark, path)
-    fs.delete(p, True)
-
-
-def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the committed state versions in ``folder``, ascending."""
-    fs, p, jvm = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_state(spark: SparkSession, folder: str, before: int, empty: DataFrame) -> DataFrame:
-    """The latest committed state version older than batch ``before`` (or ``empty``)."""
-    older = [v for v in committed_versions(spark, folder) if v < before]
-    if not older:
-        return empty
-    return spark.read.schema(empty.schema).parquet(f"{folder}/v={older[-1]}")
-
-
-def latest_state(spark: SparkSession, folder: str, empty: DataFrame) -> DataFrame:
-    """The latest committed state version (or ``empty``)."""
-    return read_state(spark, folder, 1 << 62, empty)
-
-
-def write_state(df: DataFrame, folder: str, batch: int) -> None:
-    """Commit ``df`` as state version ``batch`` (rewritten if the batch re-runs)."""
-    df.write.mode("overwrite").parquet(f"{folder}/v={batch}")
-
-
-class StateWriter:
-    """Commits state versions of one folder and prunes the ones it wrote itself.
-
-    Versions older than the newest ``keep`` that this writer committed in the
-    current run are removed after each commit, so a long-running stream keeps
-    a bounded number of copies.  Versions from earlier runs are never touched.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keep: int = 2):
-        self.spark, self.folder, self.keep = spark, folder, keep
-        self.mine: list[int] = []
-
-    def commit(self, df: DataFrame, batch: int) -> None:
-        """Write ``df`` as version ``batch``, then prune this run's older versions."""
-        write_state(df, self.folder, batch)
-        if batch not in self.mine:
-            self.mine.append(batch)
-        self.mine.sort()
-        while len(self.mine) > self.keep:
-            old = self.mine.pop(0)
-            fs, p, _ = _fs(self.spark, f"{self.folder}/v={old}")
-            fs.delete(p, True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

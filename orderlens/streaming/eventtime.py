@@ -1,188 +1,104 @@
 """Event-time processing of the payment stream with per-delivery watermarks.
 
-Event time is the parsed processing time.  The watermark of a delivery (all
-rows with one ``recebido_em``) is the greatest event time of all *earlier*
-deliveries minus the allowed lateness -- Spark's own watermark rule when each
-micro-batch is one delivery.  Here it is applied per delivery inside every
-micro-batch, so catching up on many files at once gives the same answer as
-receiving them one by one.
-
-State lives in versioned Parquet folders (see :mod:`orderlens.runtime`)
-beside the stream checkpoint: a re-run batch rewrites its own version from the
-previous one, so a restart neither loses nor double-counts rows.  Only the two
-newest versions a run wrote are kept.
+Event time is the parsed processing time.  The watermark of a delivery (all rows with one
+``recebido_em``) is the greatest event time of all earlier deliveries minus the allowed lateness.
+That is Spark's own rule when each micro-batch is one delivery.  Here it holds however
+deliveries fall into micro-batches, also when a batch has many or a delivery is split over
+several.
+
+Each batch appends what it learnt to plain Parquet tables: the greatest event time of its
+deliveries, and its counts or rows.  Watermarks and totals are aggregated from these when needed.  A
+batch that is redone after a stop replaces its own part of every table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.predicates import is_declined
 from orderlens.functions.timeutil import parse_feed_time
-from orderlens.runtime import StateWriter, latest_state, path_exists, read_state
 from orderlens.sources.schemas import PAYMENT_IDENTITY
+from orderlens.sources.sinks import save_table
 from orderlens.streaming.sources import run_to_end
 
 WINDOW_SECONDS = 600
 COUNT_LATENESS_SECONDS = 3600
 DEDUPE_LATENESS_SECONDS = 24 * 3600
-# Deliveries of one micro-batch whose watermarks may be broadcast (two
-# timestamps each, so this bounds the broadcast at about 16 MB).
-MAX_BROADCAST_DELIVERIES = 1_000_000
 
-_MARK = T.StructType([T.StructField("max_event", T.TimestampType(), True)])
 
+def _timed(batch: DataFrame) -> DataFrame:
+    """Rows with an event time, as ``processado_em``."""
+    return batch.withColumn("processado_em", parse_feed_time("data_processamento")).where(F.col("processado_em").isNotNull())
 
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
 
+def _record_deliveries(batch: DataFrame, marks_path: str, batch_id: int) -> None:
+    """Append each delivery's greatest event time, in microseconds."""
+    latest = F.max(F.unix_micros(parse_feed_time("data_processamento")))
+    save_table(batch.groupBy("recebido_em").agg(latest.alias("ultimo")), f"{marks_path}/lote={batch_id}")
 
-def _as_ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp")
 
+def delivery_watermarks(spark: SparkSession, marks_path: str, lateness_seconds: int) -> DataFrame:
+    """``_entrega`` (arrival) and ``marca_d_agua`` of every delivery so far; NULL for the first.
 
-def with_delivery_watermark(batch: DataFrame, prior_max, lateness_seconds: int):
-    """Add ``_event`` and ``_watermark`` (NULL for the very first delivery).
+    The window has one row per delivery, never per payment.
+    """
+    per_delivery = spark.read.parquet(marks_path).groupBy("recebido_em").agg(F.max("ultimo").alias("ultimo"))
+    before = F.max("ultimo").over(Window.orderBy("recebido_em").rowsBetween(Window.unboundedPreceding, -1))
+    return per_delivery.select(F.col("recebido_em").alias("_entrega"), F.timestamp_micros(before - lateness_seconds * 1_000_000).alias("marca_d_agua"))
 
-    Returns the rows and the greatest event time of the batch (or None).
 
-    ``prior_max`` is the greatest event time of earlier batches (or None).
-    Deliveries inside the batch are ranked by arrival; each sees the running
-    maximum of the deliveries before it.  That window runs over one row per
-    delivery of the batch, never over rows.  The per-delivery marks are
-    broadcast to the rows only when their count is under
-    ``MAX_BROADCAST_DELIVERIES``; a larger backlog is joined by a shuffle,
-    where adaptive execution splits deliveries with many rows.
-    """
-    rows = batch.withColumn("_event", parse_feed_time("data_processamento")).where(F.col("_event").isNotNull())
-    per_delivery = batch.withColumn("_e", parse_feed_time("data_processamento")).groupBy("recebido_em").agg(
-        F.max("_e").alias("_dmax")
-    )
-    w = Window.orderBy("recebido_em").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_delivery.withColumn("_before", F.max("_dmax").over(w))
-    top = F.greatest(F.col("_before"), _as_ts(prior_max))
-    marks = marks.select(
-        "recebido_em", (top - F.expr(f"INTERVAL {lateness_seconds} SECONDS")).alias("_watermark")
-    )
-    # One small job gives both the delivery count (for the broadcast check)
-    # and the batch's greatest event time (for the next watermark).
-    facts = per_delivery.agg(F.count(F.lit(1)).alias("_n"), F.max("_dmax").alias("_m")).first()
-    small = facts["_n"] <= MAX_BROADCAST_DELIVERIES
-    return rows.join(F.broadcast(marks) if small else marks, "recebido_em"), facts["_m"]
-
-
-def _read_mark(spark: SparkSession, folder: str, batch_id: int):
-    """The greatest event time seen before batch ``batch_id`` (a one-row state)."""
-    row = read_state(spark, folder, batch_id, spark.createDataFrame([(None,)], _MARK)).first()
-    return row["max_event"] if row is not None else None
-
-
-def _batch_max(spark: SparkSession, batch_max, prior_max):
-    """The greatest event time after this batch, as a value and as a one-row frame."""
-    values = [v for v in (batch_max, prior_max) if v is not None]
-    top = max(values) if values else None
-    return top, spark.createDataFrame([(top,)], _MARK)
-
-
-def _minus(value, seconds: int):
-    return None if value is None else value - dt.timedelta(seconds=seconds)
-
-
-COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("janela_inicio", T.TimestampType(), True),
-        T.StructField("forma_pagamento", T.StringType(), True),
-        T.StructField("tentativas", T.LongType(), True),
-        T.StructField("recusadas", T.LongType(), True),
-    ]
-)
-
-
-def windowed_decline_counts(
-    spark: SparkSession,
-    payments: DataFrame,
-    state_folder: str,
-    audit_path: str,
-    checkpoint: str,
-    window_seconds: int = WINDOW_SECONDS,
-    lateness_seconds: int = COUNT_LATENESS_SECONDS,
-) -> None:
-    """Count attempts and declines per method in tumbling event-time windows.
-
-    Windows are ``[k * window, (k + 1) * window)`` from the epoch.  A row is
-    late when its window ends at or before its delivery's watermark; late rows
-    are appended to the audit table at ``audit_path`` (with ``processado_em``
-    and the missed ``marca_d_agua``) instead of being counted.
-
-    Only open windows stay in the state (``state_folder/counts``): once a
-    window ends at or before the next watermark no row can reach it any more,
-    so it is appended to ``state_folder/closed`` and dropped from the state.
-    The state therefore holds about ``lateness`` worth of windows, however
-    long the stream runs.
+def _with_watermark(rows: DataFrame, watermarks: DataFrame) -> DataFrame:
+    return rows.join(watermarks, rows["recebido_em"] == watermarks["_entrega"]).drop("_entrega")
+
+
+def _window_start(event: Column) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds(event) / WINDOW_SECONDS) * WINDOW_SECONDS)
+
+
+def _is_late(start: Column) -> Column:
+    """True when the window from ``start`` ended at or before the row's watermark."""
+    return F.coalesce(F.unix_seconds(start) + WINDOW_SECONDS <= F.unix_micros("marca_d_agua") / 1_000_000, F.lit(False))
+
+
+def windowed_decline_counts(spark: SparkSession, payments: DataFrame, state_folder: str, audit_path: str, checkpoint: str) -> None:
+    """Count attempts and declines per method in tumbling windows of event time.
+
+    Windows are ``[k * window, (k + 1) * window)`` from the epoch.  A row is late when its window ends at or
+    before its delivery's watermark; late rows go to the audit table at ``audit_path`` with their event
+    time and the ``marca_d_agua`` that they missed.  Counts are kept per delivery, so that
+    :func:`read_window_counts` can leave the late ones out.
     """
-    counts_dir = f"{state_folder}/counts"
-    closed_dir = f"{state_folder}/closed"
-    mark_dir = f"{state_folder}/watermark"
-    counts_out, mark_out = StateWriter(spark, counts_dir), StateWriter(spark, mark_dir)
-    payment_cols = payments.columns
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        prior_counts = read_state(spark, counts_dir, batch_id, _empty(spark, COUNT_SCHEMA))
-        prior_max = _read_mark(spark, mark_dir, batch_id)
-        rows, batch_max = with_delivery_watermark(batch, prior_max, lateness_seconds)
-        start = F.timestamp_seconds(F.floor(F.unix_seconds("_event") / window_seconds) * window_seconds)
-        rows = rows.withColumn("_start", start)
-        window_end = F.col("_start") + F.expr(f"INTERVAL {window_seconds} SECONDS")
-        late = F.coalesce(window_end <= F.col("_watermark"), F.lit(False))
-        rows = rows.withColumn("_late", late)
-        (
-            rows.where("_late")
-            .select(*payment_cols, F.col("_event").alias("processado_em"), F.col("_watermark").alias("marca_d_agua"))
-            .write.mode("overwrite")
-            .parquet(f"{audit_path}/lote={batch_id}")
-        )
-        fresh = (
-            rows.where(~F.col("_late"))
-            .groupBy(F.col("_start").alias("janela_inicio"), "forma_pagamento")
-            .agg(F.count(F.lit(1)).alias("tentativas"), F.count_if(F.coalesce(is_declined(), F.lit(False))).alias("recusadas"))
-        )
-        merged = (
-            prior_counts.unionByName(fresh)
-            .groupBy("janela_inicio", "forma_pagamento")
-            .agg(F.sum("tentativas").cast("long").alias("tentativas"), F.sum("recusadas").cast("long").alias("recusadas"))
+        _record_deliveries(batch, f"{state_folder}/entregas", batch_id)
+        rows = _timed(batch)
+        start = _window_start(F.col("processado_em"))
+        counts = rows.groupBy("recebido_em", start.alias("janela_inicio"), "forma_pagamento").agg(
+            F.count(F.lit(1)).alias("tentativas"), F.count_if(F.coalesce(is_declined(), F.lit(False))).alias("recusadas")
         )
-        new_max, mark = _batch_max(spark, batch_max, prior_max)
-        horizon = _as_ts(_minus(new_max, lateness_seconds))
-        ends = F.col("janela_inicio") + F.expr(f"INTERVAL {window_seconds} SECONDS")
-        tagged = merged.withColumn("_closed", F.coalesce(ends <= horizon, F.lit(False))).persist()
-        tagged.where("_closed").drop("_closed").write.mode("overwrite").parquet(f"{closed_dir}/lote={batch_id}")
-        counts_out.commit(tagged.where(~F.col("_closed")).drop("_closed"), batch_id)
-        mark_out.commit(mark, batch_id)
-        tagged.unpersist()
-        batch.unpersist()
+        save_table(counts, f"{state_folder}/contagens/lote={batch_id}")
+        marks = delivery_watermarks(spark, f"{state_folder}/entregas", COUNT_LATENESS_SECONDS)
+        save_table(_with_watermark(rows, marks).where(_is_late(start)), f"{audit_path}/lote={batch_id}")
 
-    writer = payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    run_to_end(writer)
+    run_to_end(payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
 
 
 def read_window_counts(spark: SparkSession, state_folder: str) -> DataFrame:
-    """The current window counts of :func:`windowed_decline_counts`: closed and open windows."""
-    open_windows = latest_state(spark, f"{state_folder}/counts", _empty(spark, COUNT_SCHEMA))
-    closed = f"{state_folder}/closed"
-    if not path_exists(spark, closed):
-        return open_windows
-    done = spark.read.schema(COUNT_SCHEMA).parquet(closed)
-    return done.select(*COUNT_SCHEMA.fieldNames()).unionByName(open_windows)
+    """The window counts of :func:`windowed_decline_counts` so far."""
+    marks = delivery_watermarks(spark, f"{state_folder}/entregas", COUNT_LATENESS_SECONDS)
+    counts = _with_watermark(spark.read.parquet(f"{state_folder}/contagens"), marks)
+    return (
+        counts.where(~_is_late(F.col("janela_inicio")))
+        .groupBy("janela_inicio", "forma_pagamento")
+        .agg(F.sum("tentativas").alias("tentativas"), F.sum("recusadas").alias("recusadas"))
+    )
 
 
 def read_late_audit(spark: SparkSession, audit_path: str, schema: T.StructType) -> DataFrame:
     """All late rows recorded by :func:`windowed_decline_counts`."""
-    return spark.read.schema(schema).parquet(audit_path).drop("lote")
+    return spark.read.schema(schema).parquet(audit_path).select(*schema.fieldNames())
 
 
 def late_audit_schema(payment_schema: T.StructType) -> T.StructType:
@@ -196,55 +112,31 @@ def late_audit_schema(payment_schema: T.StructType) -> T.StructType:
     )
 
 
-def dedupe_payment_stream(
-    spark: SparkSession,
-    payments: DataFrame,
-    sink_path: str,
-    state_folder: str,
-    checkpoint: str,
-    lateness_seconds: int = DEDUPE_LATENESS_SECONDS,
-) -> None:
-    """Drop repeated payment notifications, keeping 24 hours of event-time state.
-
-    Rows at or before their delivery's watermark are late and dropped.  A kept
-    row is emitted once per copy group -- the copy from the earliest delivery,
-    smallest file name among ties -- and appended to ``sink_path``.  The state
-    is the set of emitted copy keys with their event time; keys at or below the
-    watermark are evicted, since any later copy of them would be late anyway
-    (copies share their processing time).
+def dedupe_payment_stream(spark: SparkSession, payments: DataFrame, sink_path: str, state_folder: str, checkpoint: str) -> None:
+    """Drop repeated payment notifications that come within 24 hours of event time.
+
+    Rows at or before their delivery's watermark are late and dropped.  Of each group of copies the one from
+    the earliest delivery, smallest file name among ties, is appended to the table at ``sink_path``.
+
+    That table is also the memory of the stream: copies share their processing time, so a batch is compared
+    only with kept rows from its own span of processing times, which Parquet statistics find.
     """
-    keys_dir = f"{state_folder}/keys"
-    mark_dir = f"{state_folder}/watermark"
-    keys_out, mark_out = StateWriter(spark, keys_dir), StateWriter(spark, mark_dir)
-    key_schema = T.StructType(
-        [
-            T.StructField("_key", T.StructType([payments.schema[c] for c in PAYMENT_IDENTITY]), True),
-            T.StructField("_event", T.TimestampType(), True),
-        ]
-    )
     cols = payments.columns
+    identity = F.struct(*[F.col(c) for c in PAYMENT_IDENTITY])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        seen = read_state(spark, keys_dir, batch_id, _empty(spark, key_schema))
-        prior_max = _read_mark(spark, mark_dir, batch_id)
-        rows, batch_max = with_delivery_watermark(batch, prior_max, lateness_seconds)
-        kept = rows.where(F.col("_watermark").isNull() | (F.col("_event") > F.col("_watermark")))
-        kept = kept.withColumn("_key", F.struct(*[F.col(c) for c in PAYMENT_IDENTITY]))
-        new = kept.join(seen.select("_key"), "_key", "left_anti")
-        first = new.groupBy("_key").agg(
-            F.min(F.struct("recebido_em", "arquivo", F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_f"),
-            F.min("_event").alias("_event"),
-        )
-        emitted = first.select("_key", "_event", F.col("_f._row").alias("_row"))
-        emitted.select("_row.*").write.mode("overwrite").parquet(f"{sink_path}/lote={batch_id}")
-        new_max, mark = _batch_max(spark, batch_max, prior_max)
-        horizon = _as_ts(_minus(new_max, lateness_seconds))
-        state = seen.unionByName(emitted.select("_key", "_event"))
-        state = state.where(horizon.isNull() | (F.col("_event") > horizon))
-        keys_out.commit(state, batch_id)
-        mark_out.commit(mark, batch_id)
-        batch.unpersist()
-
-    writer = payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    run_to_end(writer)
+        _record_deliveries(batch, f"{state_folder}/entregas", batch_id)
+        marks = delivery_watermarks(spark, f"{state_folder}/entregas", DEDUPE_LATENESS_SECONDS)
+        kept = _with_watermark(_timed(batch), marks).where(F.coalesce(F.col("processado_em") > F.col("marca_d_agua"), F.lit(True)))
+        first = kept.groupBy(identity.alias("_key")).agg(F.min(F.struct("recebido_em", "arquivo")).alias("_first"))
+        rows = first.select("_key.*", "_first.*").select(*cols)
+        if batch_id:
+            span = kept.agg(F.min("data_processamento").alias("a"), F.max("data_processamento").alias("b")).first()
+            earlier = spark.read.schema(T.StructType([*payments.schema.fields, T.StructField("lote", T.LongType())])).parquet(sink_path)
+            earlier = earlier.where((F.col("lote") < batch_id) & F.col("data_processamento").between(span["a"], span["b"]))
+            # As structs, keys with NULLs are equal too.
+            seen = earlier.select(identity.alias("_seen"))
+            rows = rows.withColumn("_key", identity).join(seen, F.col("_key").eqNullSafe(F.col("_seen")), "left_anti").drop("_key")
+        save_table(rows, f"{sink_path}/lote={batch_id}")
+
+    run_to_end(payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))

@@ -1,121 +1,42 @@
-"""Upsert arriving order files into a table keyed by order id."""
+"""Upsert arriving order files into a table keyed by order id.
+
+Each batch appends the versions that its files hold to one Parquet table.  A version says when and
+in which file it arrived, so the newest one per id is found when the table is read, whatever
+order the files came in and however they were spread over batches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderlens.operators.versions import ORDER_TABLE_COLUMNS
-from orderlens.runtime import StateWriter, committed_versions, path_exists
+from orderlens.operators.versions import ORDER_TABLE_COLUMNS, order_versions
+from orderlens.sources.sinks import save_table
 from orderlens.streaming.sources import run_to_end
 
-_FIELDS = [c for c in ORDER_TABLE_COLUMNS if c not in ("ID_PEDIDO", "arquivo", "recebido_em")]
-
-
-def _target_schema(orders_schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("ID_PEDIDO", T.StringType(), True),
-            T.StructField(
-                "_v",
-                T.StructType(
-                    [
-                        T.StructField("recebido_em", T.TimestampType(), True),
-                        T.StructField("arquivo", T.StringType(), True),
-                        T.StructField("_single", T.BooleanType(), True),
-                        T.StructField("_row", T.StructType([orders_schema[c] for c in _FIELDS]), True),
-                    ]
-                ),
-                True,
-            ),
-        ]
-    )
-
-
-def file_versions(batch: DataFrame) -> DataFrame:
-    """Per (id, file) of a batch: the file's version and whether it is unambiguous."""
-    row = F.struct(*[F.col(c) for c in _FIELDS])
-    return (
-        batch.where(F.col("ID_PEDIDO").isNotNull())
-        .groupBy("ID_PEDIDO", "recebido_em", "arquivo")
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .select(
-            "ID_PEDIDO",
-            F.struct(
-                "recebido_em",
-                "arquivo",
-                F.col("_lo").eqNullSafe(F.col("_hi")).alias("_single"),
-                F.col("_hi").alias("_row"),
-            ).alias("_v"),
-        )
-    )
-
 
-# Deltas are folded into a new base every this many micro-batches.
-COMPACT_EVERY = 16
+def merge_order_files(orders: DataFrame, target: str, checkpoint: str) -> None:
+    """Merge each arriving order file into the table at ``target``.
 
-
-def _versions_upto(
-    spark: SparkSession, state_folder: str, schema: T.StructType, upto: int, base_below: int | None = None
-) -> DataFrame:
-    """Base version plus the deltas after it, up to batch ``upto``, merged per id.
-
-    With ``base_below`` only bases older than that batch are used, so a
-    compaction that re-runs never reads the base version it rewrites.
+    A batch costs its own size, not the table's.  The checkpoint keeps files from being merged
+    twice, and a batch that is redone after a stop replaces what it had written.
     """
-    base_dir, delta_dir = f"{state_folder}/base", f"{state_folder}/delta"
-    limit = upto + 1 if base_below is None else base_below
-    bases = [v for v in committed_versions(spark, base_dir) if v < limit]
-    base_id = bases[-1] if bases else -1
-    parts = [spark.read.schema(schema).parquet(f"{base_dir}/v={base_id}")] if bases else []
-    if path_exists(spark, delta_dir):
-        deltas = spark.read.parquet(delta_dir)
-        parts.append(deltas.where((F.col("lote") > base_id) & (F.col("lote") <= upto)).select(*schema.fieldNames()))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("ID_PEDIDO").agg(F.max("_v").alias("_v"))
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        save_table(order_versions(batch), f"{target}/lote={batch_id}")
 
-def merge_order_files(
-    spark: SparkSession, orders: DataFrame, state_folder: str, checkpoint: str, compact_every: int = COMPACT_EVERY
-) -> None:
-    """Merge each arriving order file into the target kept under ``state_folder``.
+    run_to_end(orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
 
-    A file's row replaces the target's row of the same id; an id absent from
-    the target is inserted.  Identical rows of one file count once, and an id
-    with different rows in one file is removed (kept as a tombstone so that an
-    older file arriving late cannot bring it back).  Rows with a NULL id are
-    not merged.
-
-    Merge-on-read: each micro-batch writes only its own file versions as a
-    delta (``delta/lote=<batch>``, rewritten if the batch re-runs), so a batch
-    costs its own size, not the target's.  Every ``compact_every`` batches the
-    deltas are folded into a new base version.  Readers merge the latest base
-    with the deltas after it, taking per id the newest version.  The stream
-    checkpoint ensures no file is merged twice.
-    """
-    schema = _target_schema(orders.schema)
-    bases = StateWriter(spark, f"{state_folder}/base")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        file_versions(batch).write.mode("overwrite").parquet(f"{state_folder}/delta/lote={batch_id}")
-        if (batch_id + 1) % compact_every == 0:
-            bases.commit(_versions_upto(spark, state_folder, schema, batch_id, base_below=batch_id), batch_id)
+def read_merged_orders(spark: SparkSession, target: str) -> DataFrame:
+    """The merged table: per order id the row of its latest file, with every order column.
 
-    writer = orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    run_to_end(writer)
-
-
-def read_merged_orders(spark: SparkSession, state_folder: str, orders_schema: T.StructType) -> DataFrame:
-    """The merged target: one row per order id with every order column."""
-    t = _versions_upto(spark, state_folder, _target_schema(orders_schema), 1 << 62)
-    return t.where(F.col("_v._single")).select(
-        "ID_PEDIDO",
-        *[F.col("_v._row").getField(c).alias(c) for c in _FIELDS],
-        F.col("_v.arquivo").alias("arquivo"),
-        F.col("_v.recebido_em").alias("recebido_em"),
+    An id with different rows in its latest file is absent.
+    """
+    versions = spark.read.parquet(target)
+    # A file may have come in several batches; together they must agree on one row.
+    per_file = versions.groupBy("ID_PEDIDO", "recebido_em", "arquivo").agg(
+        F.max("versao").alias("versao"), (F.min("unica") & F.min("versao").eqNullSafe(F.max("versao"))).alias("unica")
     )
+    latest = per_file.groupBy("ID_PEDIDO").agg(F.max(F.struct("recebido_em", "arquivo", "unica", "versao")).alias("v"))
+    return latest.where("v.unica").select("ID_PEDIDO", "v.versao.*", "v.arquivo", "v.recebido_em").select(*ORDER_TABLE_COLUMNS)

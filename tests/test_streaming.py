@@ -97,8 +97,8 @@ def test_recovery_contacts_across_restarts(spark, folder, scratch):
 
 def test_merge_across_restarts(spark, folder, scratch):
     state, ckpt = os.path.join(scratch, "alvo"), os.path.join(scratch, "ckpt")
-    _two_rounds(spark, folder, "pedidos", scratch, lambda s: merge.merge_order_files(spark, s, state, ckpt))
-    merged = merge.read_merged_orders(spark, state, tables.orders(spark, folder).schema)
+    _two_rounds(spark, folder, "pedidos", scratch, lambda s: merge.merge_order_files(s, state, ckpt))
+    merged = merge.read_merged_orders(spark, state)
     assert_same_rows(spark_rows(merged), spark_rows(current_orders(tables.orders(spark, folder))), "merge")
 
 
@@ -128,118 +128,72 @@ def test_stream_join_finds_report_rows(spark, folder):
     assert got and all(tuple(r) in full for r in got)
 
 
-def test_merge_with_compaction(spark, folder, scratch):
-    state, ckpt = os.path.join(scratch, "alvo"), os.path.join(scratch, "ckpt")
-    _two_rounds(spark, folder, "pedidos", scratch, lambda s: merge.merge_order_files(spark, s, state, ckpt, compact_every=2))
-    assert os.path.isdir(os.path.join(state, "base"))
-    merged = merge.read_merged_orders(spark, state, tables.orders(spark, folder).schema)
-    assert_same_rows(spark_rows(merged), spark_rows(current_orders(tables.orders(spark, folder))), "merge")
-
-
-def test_window_counts_survive_a_crash_inside_a_batch(spark, tiny_folder, scratch, monkeypatch):
-    # The job dies after committing the counts of batch 1 but before its
-    # watermark; the restarted job redoes batch 1 from the checkpoint.
-    from orderlens import runtime
-
+def _counts_and_audit(spark, folder, stream, scratch):
+    """Run the window counts and compare them and their audit with the reference SQL."""
     state, audit, ckpt = (os.path.join(scratch, x) for x in ("estado", "atrasados", "ckpt"))
-    chunks = _cuts(tiny_folder, "pagamentos")
-    source = os.path.join(scratch, "fonte")
-    _drop(chunks, source, 0, PIECES)
-    schema = tables.payments(spark, tiny_folder).schema
-    real_commit = runtime.StateWriter.commit
-    crashed = []
-
-    def flaky_commit(self, df, batch):
-        if self.folder.endswith("watermark") and batch == 1 and not crashed:
-            crashed.append(batch)
-            raise RuntimeError("made-up crash for the test")
-        return real_commit(self, df, batch)
-
-    monkeypatch.setattr(runtime.StateWriter, "commit", flaky_commit)
-    with pytest.raises(Exception):
-        eventtime.windowed_decline_counts(spark, file_stream(spark, source, schema, files_per_trigger=2), state, audit, ckpt)
-    assert crashed == [1]
-    eventtime.windowed_decline_counts(spark, file_stream(spark, source, schema, files_per_trigger=2), state, audit, ckpt)
+    eventtime.windowed_decline_counts(spark, stream, state, audit, ckpt)
     counts = eventtime.read_window_counts(spark, state)
-    assert_same_rows(spark_rows(counts), duck_rows(tiny_folder, read_sql("orderlens.streaming", "stream_declined_counts_10min")), "counts")
-    late = eventtime.read_late_audit(spark, audit, eventtime.late_audit_schema(schema))
-    assert_same_rows(spark_rows(late), duck_rows(tiny_folder, read_sql("orderlens.streaming", "stream_late_payments_audit")), "late")
-
-
-def test_dedupe_survives_a_crash_inside_a_batch(spark, tiny_folder, scratch, monkeypatch):
-    # The job dies after writing batch 1's kept rows but before its key state.
-    from orderlens import runtime
-
-    sink, state, ckpt = (os.path.join(scratch, x) for x in ("saida", "estado", "ckpt"))
-    chunks = _cuts(tiny_folder, "pagamentos")
-    source = os.path.join(scratch, "fonte")
-    _drop(chunks, source, 0, PIECES)
-    schema = tables.payments(spark, tiny_folder).schema
-    real_commit = runtime.StateWriter.commit
-    crashed = []
-
-    def flaky_commit(self, df, batch):
-        if self.folder.endswith("keys") and batch == 1 and not crashed:
-            crashed.append(batch)
-            raise RuntimeError("made-up crash for the test")
-        return real_commit(self, df, batch)
+    assert_same_rows(spark_rows(counts), duck_rows(folder, read_sql("orderlens.streaming", "stream_declined_counts_10min")), "counts")
+    late = eventtime.read_late_audit(spark, audit, eventtime.late_audit_schema(tables.payments(spark, folder).schema))
+    assert_same_rows(spark_rows(late), duck_rows(folder, read_sql("orderlens.streaming", "stream_late_payments_audit")), "late")
 
-    monkeypatch.setattr(runtime.StateWriter, "commit", flaky_commit)
-    with pytest.raises(Exception):
-        eventtime.dedupe_payment_stream(spark, file_stream(spark, source, schema, files_per_trigger=2), sink, state, ckpt)
-    eventtime.dedupe_payment_stream(spark, file_stream(spark, source, schema, files_per_trigger=2), sink, state, ckpt)
-    kept = spark.read.parquet(sink).drop("lote")
-    assert_same_rows(spark_rows(kept), duck_rows(tiny_folder, read_sql("orderlens.streaming", "stream_dedupe_payments")), "dedupe")
 
+def _kept(spark, folder, stream, scratch):
+    """Run the de-duplication and compare it with the reference SQL."""
+    sink, state, ckpt = (os.path.join(scratch, x) for x in ("saida", "chaves", "ckpt2"))
+    eventtime.dedupe_payment_stream(spark, stream, sink, state, ckpt)
+    expected = duck_rows(folder, read_sql("orderlens.streaming", "stream_dedupe_payments"))
+    assert_same_rows(spark_rows(spark.read.parquet(sink).drop("lote")), expected, "dedupe")
 
-def test_merge_survives_a_crash_during_compaction(spark, tiny_folder, scratch, monkeypatch):
-    # The job dies while folding deltas into a new base after batch 1.
-    from orderlens import runtime
 
-    state, ckpt = os.path.join(scratch, "alvo"), os.path.join(scratch, "ckpt")
-    chunks = _cuts(tiny_folder, "pedidos")
+def test_many_mixed_files_count_as_one(spark, tiny_folder, scratch):
+    # Rows of all deliveries in every file, as a table written by many tasks.
     source = os.path.join(scratch, "fonte")
-    _drop(chunks, source, 0, PIECES)
-    schema = tables.orders(spark, tiny_folder).schema
-    real_commit = runtime.StateWriter.commit
-    crashed = []
-
-    def flaky_commit(self, df, batch):
-        if batch == 1 and not crashed:
-            crashed.append(batch)
+    payments = tables.payments(spark, tiny_folder)
+    payments.repartition(250).write.parquet(source)
+    _counts_and_audit(spark, tiny_folder, file_stream(spark, source, payments.schema), scratch)
+    _kept(spark, tiny_folder, file_stream(spark, source, payments.schema), scratch)
+
+
+def test_deliveries_split_over_batches(spark, tiny_folder, scratch):
+    # Cut in the middle of deliveries, whose parts then come in different batches.
+    table = pq.read_table(os.path.join(tiny_folder, "pagamentos.parquet")).sort_by("recebido_em")
+    size = -(-len(table) // 5)
+    chunks = [table.slice(i * size, size) for i in range(5)]
+    assert any(a["recebido_em"][-1] == b["recebido_em"][0] for a, b in zip(chunks, chunks[1:]))
+    source, schema = os.path.join(scratch, "fonte"), tables.payments(spark, tiny_folder).schema
+    _drop(chunks, source, 0, 5)
+    _counts_and_audit(spark, tiny_folder, file_stream(spark, source, schema, files_per_trigger=1), scratch)
+
+
+@pytest.mark.parametrize("write", [3, 4, 5, 6])
+def test_a_crash_inside_a_batch_changes_nothing(spark, tiny_folder, scratch, monkeypatch, write):
+    # The job dies before one of the writes of its second batch; the restarted job redoes that batch.
+    source, schema = os.path.join(scratch, "fonte"), tables.payments(spark, tiny_folder).schema
+    _drop(_cuts(tiny_folder, "pagamentos"), source, 0, PIECES)
+    stream = lambda: file_stream(spark, source, schema, files_per_trigger=4)
+    real, calls = eventtime.save_table, []
+
+    def flaky(df, path, mode="overwrite"):
+        calls.append(path)
+        if len(calls) == write:
             raise RuntimeError("made-up crash for the test")
-        return real_commit(self, df, batch)
-
-    monkeypatch.setattr(runtime.StateWriter, "commit", flaky_commit)
-    with pytest.raises(Exception):
-        merge.merge_order_files(spark, file_stream(spark, source, schema, files_per_trigger=2), state, ckpt, compact_every=2)
-    merge.merge_order_files(spark, file_stream(spark, source, schema, files_per_trigger=2), state, ckpt, compact_every=2)
-    merged = merge.read_merged_orders(spark, state, schema)
-    assert_same_rows(spark_rows(merged), spark_rows(current_orders(tables.orders(spark, tiny_folder))), "merge")
+        real(df, path, mode)
 
+    check = _counts_and_audit if write > 4 else _kept
+    monkeypatch.setattr(eventtime, "save_table", flaky)
+    with pytest.raises(Exception, match="made-up crash"):
+        check(spark, tiny_folder, stream(), scratch)
+    check(spark, tiny_folder, stream(), scratch)
 
-def test_merge_survives_a_crash_after_compaction(spark, tiny_folder, scratch, monkeypatch):
-    # The new base of batch 1 is committed, then the job dies before the
-    # stream records the batch; the re-run compacts batch 1 again.
-    from orderlens import runtime
 
-    state, ckpt = os.path.join(scratch, "alvo"), os.path.join(scratch, "ckpt")
-    chunks = _cuts(tiny_folder, "pedidos")
-    source = os.path.join(scratch, "fonte")
-    _drop(chunks, source, 0, PIECES)
-    schema = tables.orders(spark, tiny_folder).schema
-    real_commit = runtime.StateWriter.commit
-    crashed = []
-
-    def commit_then_crash(self, df, batch):
-        real_commit(self, df, batch)
-        if batch == 1 and not crashed:
-            crashed.append(batch)
-            raise RuntimeError("made-up crash for the test")
+def test_an_order_file_split_over_batches(spark, scratch):
+    # Made-up file with two different rows of order B, one in each batch.
+    from tests.fixtures import order, orders
 
-    monkeypatch.setattr(runtime.StateWriter, "commit", commit_then_crash)
-    with pytest.raises(Exception):
-        merge.merge_order_files(spark, file_stream(spark, source, schema, files_per_trigger=2), state, ckpt, compact_every=2)
-    merge.merge_order_files(spark, file_stream(spark, source, schema, files_per_trigger=2), state, ckpt, compact_every=2)
-    merged = merge.read_merged_orders(spark, state, schema)
-    assert_same_rows(spark_rows(merged), spark_rows(current_orders(tables.orders(spark, tiny_folder))), "merge")
+    parts = [[order("A"), order("B")], [order("B", qty=5), order("A")], [order("A", qty=7, rec="2025-06-01 00:00:00")]]
+    for i, rows in enumerate(parts):
+        orders(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    schema = orders(spark, []).schema
+    merge.merge_order_files(file_stream(spark, f"{scratch}/in/*", schema, files_per_trigger=1), f"{scratch}/alvo", f"{scratch}/ckpt")
+    assert [(r["ID_PEDIDO"], r["QUANTIDADE"]) for r in merge.read_merged_orders(spark, f"{scratch}/alvo").collect()] == [("A", 2)]
