@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import columns, filters, joins, profiles, validation, versions
 from orderlens.operators.filters import DEFAULT_YEAR
-from orderlens.plans import closing, cohorts, ledger, models, order_views, outages, payment_views, report, report_views, sketches
+from orderlens.plans import allocation, closing, cohorts, ledger, models, order_views, outages, payment_views, report, report_views, sketches
 from orderlens.runtime import work_folder
 from orderlens.sources import lines as raw_lines
 from orderlens.sources import tables
@@ -404,6 +404,11 @@ def order_ledger(spark: SparkSession, folder: str, target: str | None = None) ->
     return ledger.rebuild_ledger(spark, tables.orders(spark, folder), tables.payments(spark, folder), target)
 
 
+def unallocated_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved payments that fit no order, with the open order that each was probably for."""
+    return allocation.unallocated_payments(tables.orders(spark, folder), tables.payments(spark, folder))
+
+
 def monthly_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Declined-legitimate orders per month as known when the month closed and as known now."""
     return closing.monthly_close_restatement(tables.orders(spark, folder), tables.payments(spark, folder))

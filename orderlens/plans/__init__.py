@@ -5,6 +5,7 @@
 * :mod:`.payment_views`   -- attempt-level analytics (rates, sessions, delays).
 * :mod:`.order_views`     -- order-level reconciliation and customer views.
 * :mod:`.ledger`          -- the trusted order table and its quarantines.
+* :mod:`.allocation`      -- orders for payments that fit none.
 * :mod:`.closing`         -- monthly figures at the close and since.
 * :mod:`.outages`         -- days on which a method's declines stand out.
 * :mod:`.cohorts`         -- customers who come back after their first order.

@@ -7,6 +7,7 @@ import random
 
 from orderlens.functions.codes import clean_code, method_code
 from orderlens.operators.versions import current_orders
+from orderlens.plans.allocation import unallocated_payments
 from orderlens.plans.closing import monthly_close_restatement
 from orderlens.plans.cohorts import retention_after_decline
 from orderlens.plans.outages import decline_outage_days, is_outlier
@@ -98,6 +99,25 @@ def test_cohorts_follow_customers_over_months(spark):
         ]
 
 
+def test_payments_without_an_order_find_it_by_amount_and_time(spark):
+    day = "2025-06-01 12:00:00"
+    shop = [order(x, day, price=p, qty=1) for x, p in [("A", 10.0), ("B", 20.0), ("C", 20.0), ("D", 30.0), ("E", 40.0), ("F", 50.0), ("G", None)]]
+    paid = lambda id_, amount, when, **more: payment(id_, True, amount=amount, when=when, **more)
+    lost = [
+        paid(None, 10.004, "2025-06-04T12:00:00"),  # A, on the last second of the three days
+        paid("X1", 20.0, "2025-06-01T12:00:00"),  # B or C
+        paid("X2", 30.0, "2025-06-02T00:00:00"),  # D, which X3 wants too
+        paid("X3", 30.0, "2025-06-03T00:00:00"),
+        paid("X4", 40.0, "2025-06-04T12:00:01"),  # too late for E
+        paid("X5", 50.0, "2025-06-02T00:00:00"),  # F is paid already
+        paid("X6", 10.01, "2025-06-02T00:00:00"),  # a cent too much for A
+    ]
+    others = [paid(" f ", 50.0, "2025-06-01T13:00:00"), payment("X7", amount=10.0), paid("X8", None, "2025-06-02T00:00:00"), paid("X9", -1.0, "2025-06-02T00:00:00"), paid("Y", 10.0, "soon")]
+    for repeat in (1, 2):
+        found = {r["id_pedido"]: (r["candidatos"], r["pedido_sugerido"]) for r in unallocated_payments(orders(spark, shop * repeat), payments(spark, (lost + others) * repeat)).collect()}
+        assert found == {None: (1, "A"), "X1": (2, None), "X2": (1, None), "X3": (1, None), "X4": (0, None), "X5": (0, None), "X6": (0, None)}
+
+
 def test_no_rows(spark):
     nothing = orders(spark, []), payments(spark, [])
-    assert monthly_close_restatement(*nothing).count() == retention_after_decline(*nothing).count() == decline_outage_days(nothing[1]).count() == 0
+    assert monthly_close_restatement(*nothing).count() == retention_after_decline(*nothing).count() == decline_outage_days(nothing[1]).count() == unallocated_payments(*nothing).count() == 0
