@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.sources.lines import CSV_OPTIONS, ORDER_TEXT_SCHEMA, line_value, payment_rows, typed_order_fields
+from orderlens.sources.lines import CSV_OPTIONS, ORDER_TEXT_SCHEMA, payment_rows, typed_order_fields, with_line_value
 
 
 def read_orders(spark: SparkSession, path: str, with_source: bool = False, **options: str) -> DataFrame:
@@ -51,9 +51,9 @@ def read_payments(spark: SparkSession, path: str, with_source: bool = False, mod
     value nulls that field only.  With ``mode="FAILFAST"`` an invalid line stops the job.  Extra
     ``options`` go to Spark's text reader.
     """
-    lines = spark.read.options(**options).text(path)
+    source = [F.col("_metadata.file_path").alias("arquivo")] if with_source else []
+    lines = spark.read.options(**options).text(path).select(*source, "value")
     if mode.upper() == "FAILFAST":
         broken = F.raise_error(F.concat(F.lit("not valid JSON: "), "value")).cast("string")
-        lines = lines.withColumn("value", F.when(line_value(F.col("value")).isNull(), broken).otherwise(F.col("value")))
-    source = [F.col("_metadata.file_path").alias("arquivo")] if with_source else []
-    return payment_rows(lines.select(*source, "value"), "value")
+        lines = with_line_value(lines, "value").withColumn("value", F.when(F.col("_v").isNull(), broken).otherwise(F.col("value"))).drop("_v")
+    return payment_rows(lines, "value")

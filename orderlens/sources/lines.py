@@ -154,18 +154,20 @@ _STRING = "^STRING$"
 _TEXT = "^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _BOOLEAN = "^BOOLEAN$"
 _OBJECT = "^OBJECT.*$"
-# Ends the array that a line is put in; see line_value.
+# Ends the array that a line is put in; see with_line_value.
 _END = "end of the line"
 
 
-def line_value(texto: Column) -> Column:
-    """The one JSON value that a line consists of, as a variant; NULL when the line is anything else.
+def with_line_value(lines: DataFrame, texto: str) -> DataFrame:
+    """``lines`` with ``_v``: the one JSON value that a line consists of, as a variant; NULL when it is anything else.
 
     Spark's parser stops after the first value and ignores what follows.  So the line is put in an
-    array before a mark, which is the second element only if nothing else follows the value.
+    array before a mark, which is the second element only if nothing else follows the value.  The
+    array has a column of its own, so that each line is parsed once.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), texto, F.lit(f',"{_END}"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.variant_get(both, "$[0]", "variant"))
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(texto), F.lit(f',"{_END}"]')))
+    alone = F.try_variant_get("_both", "$[1]", "string") == _END
+    return lines.withColumn("_both", both).withColumn("_v", F.when(alone, F.variant_get("_both", "$[0]", "variant"))).drop("_both")
 
 
 def _kind(value: Column) -> Column:
@@ -197,7 +199,7 @@ def payment_rows(lines: DataFrame, texto: str = "texto") -> DataFrame:
     elements = F.try_variant_get("_v", "$", "array<variant>")
     objects = F.forall(elements, lambda o: _kind(o).rlike(_OBJECT))
     return (
-        lines.select(*kept, line_value(F.col(texto)).alias("_v"))
+        with_line_value(lines, texto)
         .select(*kept, F.explode(F.when(_kind(F.col("_v")).startswith("ARRAY") & objects, elements).otherwise(F.array("_v"))).alias("_o"))
         .select(*kept, *_payment_fields(F.col("_o")))
     )
@@ -214,9 +216,8 @@ def parse_payment_lines(lines: DataFrame, glob: str = PAYMENT_FEED_GLOB) -> Data
     return payment_rows(lines.where(in_glob(F.col("arquivo"), glob)).select("arquivo", "linha", "texto"))
 
 
-def payment_line_problem(texto: Column) -> Column:
-    """Short reason a payment line breaks the payment schema, or NULL when it fits."""
-    parsed = line_value(texto)
+def payment_line_problem(parsed: Column) -> Column:
+    """Short reason a payment line breaks the payment schema, or NULL when it fits, from its JSON value."""
     kind = _kind(parsed)
     elements = F.try_variant_get(parsed, "$", "array<variant>")
     first_bad = F.try_element_at(
@@ -233,11 +234,14 @@ def payment_line_problem(texto: Column) -> Column:
 def _object_problem(o: Column) -> Column:
     """Column version of the per-object payment checks."""
 
+    def at(path: str) -> Column:
+        return F.variant_get(o, path, "variant")
+
     def kind(path: str) -> Column:
-        return _kind(F.variant_get(o, path, "variant"))
+        return _kind(at(path))
 
     def present(path: str) -> Column:
-        return kind(path).isNotNull() & (kind(path) != F.lit("VOID"))
+        return at(path).isNotNull() & (kind(path) != F.lit("VOID"))
 
     def wrong(path: str, allowed: str) -> Column:
         return present(path) & ~kind(path).rlike(allowed)
@@ -266,8 +270,8 @@ def quarantine_payment_lines(lines: DataFrame, glob: str = PAYMENT_FEED_GLOB) ->
     missing or null.  An array is bad when any element is bad.
     """
     return (
-        lines.where(in_glob(F.col("arquivo"), glob))
-        .select("arquivo", "linha", "texto", payment_line_problem(F.col("texto")).alias("motivo"))
+        with_line_value(lines.where(in_glob(F.col("arquivo"), glob)), "texto")
+        .select("arquivo", "linha", "texto", payment_line_problem(F.col("_v")).alias("motivo"))
         .where(F.col("motivo").isNotNull())
     )
 
