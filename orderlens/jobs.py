@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import columns, filters, joins, profiles, validation, versions
 from orderlens.operators.filters import DEFAULT_YEAR
-from orderlens.plans import allocation, closing, cohorts, ledger, models, order_views, outages, payment_views, report, report_views, sketches
+from orderlens.plans import allocation, attempt_history, closing, cohorts, companions, ledger, models, order_views, outages, payment_views, report, report_views, sketches
 from orderlens.runtime import work_folder
 from orderlens.sources import lines as raw_lines
 from orderlens.sources import tables
@@ -424,6 +424,16 @@ def retention_after_decline(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.retention_after_decline(_current(spark, folder), tables.payments(spark, folder))
 
 
+def attempt_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment attempt with what was known about its order, customer and method just before it."""
+    return attempt_history.attempt_history_features(tables.orders(spark, folder), tables.payments(spark, folder))
+
+
+def product_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the five most often ordered by the same customers."""
+    return companions.product_companions(_current(spark, folder))
+
+
 # -- approximate -------------------------------------------------------------------
 
 

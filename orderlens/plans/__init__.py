@@ -9,6 +9,8 @@
 * :mod:`.closing`         -- monthly figures at the close and since.
 * :mod:`.outages`         -- days on which a method's declines stand out.
 * :mod:`.cohorts`         -- customers who come back after their first order.
+* :mod:`.attempt_history` -- what was known just before each payment attempt.
+* :mod:`.companions`      -- products that the same customers order.
 * :mod:`.sketches`        -- approximate answers with bounded error.
 * :mod:`.models`          -- thresholds, classifiers and customer segments.
 """
