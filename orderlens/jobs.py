@@ -426,12 +426,12 @@ def retention_after_decline(spark: SparkSession, folder: str) -> DataFrame:
 
 def attempt_history_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment attempt with what was known about its order, customer and method just before it."""
-    return attempt_history.attempt_history_features(tables.orders(spark, folder), tables.payments(spark, folder))
+    return attempt_history.attempt_history_features(tables.orders(spark, folder), tables.payments(spark, folder), work_folder(spark, "attempt_history"))
 
 
 def product_companions(spark: SparkSession, folder: str) -> DataFrame:
     """For every product, the five most often ordered by the same customers."""
-    return companions.product_companions(_current(spark, folder))
+    return companions.product_companions(_current(spark, folder), work_folder(spark, "companions"))
 
 
 # -- approximate -------------------------------------------------------------------

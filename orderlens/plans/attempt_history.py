@@ -14,6 +14,7 @@ from orderlens.operators.lookback import sums_before
 from orderlens.operators.sequence import DAY_SECONDS, ordered_scan
 from orderlens.operators.versions import current_orders, dedupe_payments
 from orderlens.sources.schemas import PAYMENT_IDENTITY
+from orderlens.sources.sinks import save_table
 
 CUSTOMER_DAYS = 30
 METHOD_DAYS = 1
@@ -35,31 +36,44 @@ def order_history(attempts: DataFrame) -> DataFrame:
     )
 
 
-def attempt_history_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def attempts_with_customer(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every distinct attempt with an id and a processing time (``_at``, epoch seconds), and the order's ``_customer``."""
+    attempts = dedupe_payments(payments).select(*PAYMENT_IDENTITY, F.unix_seconds(parse_feed_time("data_processamento")).alias("_at"))
+    attempts = attempts.where(F.col("id_pedido").isNotNull() & F.col("_at").isNotNull())
+    customers = current_orders(orders).select(F.col("ID_PEDIDO").alias("_order"), F.col("ID_CLIENTE").alias("_customer"))
+    return attempts.join(customers, attempts["id_pedido"] == customers["_order"], "left").drop("_order")
+
+
+def attempt_history_features(orders: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
     """Every distinct payment attempt with an id and a processing time, and the history known before it.
 
     Counts for the order reach back without limit, for the customer 30 days, and the method's approval rate 24
     hours.  The customer's are NULL when the order or its customer is unknown, the rate when there is
-    nothing to take it from.
+    nothing to take it from.  The attempts are resolved once and written to the new folder ``folder``, since
+    each kind of history reads them.
     """
-    attempts = dedupe_payments(payments).select(*PAYMENT_IDENTITY, F.unix_seconds(parse_feed_time("data_processamento")).alias("_at"))
-    attempts = attempts.where(F.col("id_pedido").isNotNull() & F.col("_at").isNotNull())
+    save_table(attempts_with_customer(orders, payments), folder, "error")
+    attempts = payments.sparkSession.read.parquet(folder)
 
-    customers = current_orders(orders).where(F.col("ID_CLIENTE").isNotNull()).select(F.col("ID_PEDIDO").alias("_order"), F.col("ID_CLIENTE").alias("_customer"))
-    counted = attempts.select("id_pedido", "_at", F.lit(1).alias("_n"), F.when(~F.col("status"), 1).otherwise(0).alias("_declined"))
-    of_customer = sums_before(
-        counted.join(customers, counted["id_pedido"] == customers["_order"]), ["_customer"], "_at", ["_n", "_declined"], CUSTOMER_DAYS
-    ).select(F.col("_customer").alias("_c"), F.col("_at").alias("_c_at"), F.col("_n").alias("cliente_tentativas_30d"), F.col("_declined").alias("cliente_recusas_30d"))
+    counted = attempts.where("_customer IS NOT NULL").select("_customer", "_at", F.lit(1).alias("_n"), F.when(~F.col("status"), 1).otherwise(0).alias("_declined"))
+    of_customer = sums_before(counted, ["_customer"], "_at", ["_n", "_declined"], CUSTOMER_DAYS).select(
+        F.col("_customer").alias("_c"),
+        F.col("_at").alias("_c_at"),
+        F.col("_n").alias("cliente_tentativas_30d"),
+        F.col("_declined").alias("cliente_recusas_30d"),
+    )
 
-    judged = attempts.select("forma_pagamento", "_at", F.col("status").isNotNull().cast("int").alias("_judged"), F.coalesce(F.col("status").cast("int"), F.lit(0)).alias("_approved"))
+    approved = F.coalesce(F.col("status").cast("int"), F.lit(0))
+    judged = attempts.select("forma_pagamento", "_at", F.col("status").isNotNull().cast("int").alias("_judged"), approved.alias("_approved"))
     of_method = sums_before(judged, ["forma_pagamento"], "_at", ["_judged", "_approved"], METHOD_DAYS).select(
-        F.col("forma_pagamento").alias("_m"), F.col("_at").alias("_m_at"), F.when(F.col("_judged") > 0, F.col("_approved") / F.col("_judged")).alias("metodo_aprovacao_24h")
+        F.col("forma_pagamento").alias("_m"),
+        F.col("_at").alias("_m_at"),
+        F.when(F.col("_judged") > 0, F.col("_approved") / F.col("_judged")).alias("metodo_aprovacao_24h"),
     )
 
     # Joined on the second as well as the key, so a hot key is spread over the tasks.
     of_order = order_history(attempts)
     full = attempts.join(of_order, (F.col("id_pedido") == F.col("_id")) & (F.col("_at") == F.col("_second")))
-    full = full.join(customers, F.col("id_pedido") == F.col("_order"), "left")
     full = full.join(of_customer, (F.col("_customer") == F.col("_c")) & (F.col("_at") == F.col("_c_at")), "left")
     full = full.join(of_method, F.col("forma_pagamento").eqNullSafe(F.col("_m")) & (F.col("_at") == F.col("_m_at")))
     return full.select(*PAYMENT_IDENTITY, "tentativas", "recusas", "horas_desde_ultima", "cliente_tentativas_30d", "cliente_recusas_30d", "metodo_aprovacao_24h")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.sources.sinks import save_table
+
 # A customer with more different products than this is wide.  The result does not depend on it.
 WIDE = 100
 COMPANIONS = 5
@@ -24,21 +26,30 @@ def product_name(text: str):
     return F.when(name != "", name)
 
 
-def product_companions(current: DataFrame, wide: int = WIDE, top: int = COMPANIONS) -> DataFrame:
+def baskets_by_width(current: DataFrame, wide: int) -> DataFrame:
+    """Every customer ``c`` and product ``p`` that they ordered, with ``wide`` true for a wide customer, else NULL."""
+    owned = current.select(F.col("ID_CLIENTE").alias("c"), product_name("PRODUTO").alias("p")).where("c IS NOT NULL AND p IS NOT NULL").distinct()
+    wide_ones = owned.groupBy("c").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > wide).select("c", F.lit(True).alias("wide"))
+    return owned.join(wide_ones, "c", "left")
+
+
+def product_companions(current: DataFrame, folder: str, wide: int = WIDE, top: int = COMPANIONS) -> DataFrame:
     """The ``top`` products most similar to each product: ``produto``, ``companheiro``, ``posicao``, ``comuns``, ``semelhanca``.
 
     ``current`` has one row per order.  Ties go to the companion first in binary order.  A product whose
-    customers have nothing else is left out.
+    customers have nothing else is left out.  Tables that several steps read are written to the new folder ``folder`` first.
     """
-    owned = current.select(F.col("ID_CLIENTE").alias("c"), product_name("PRODUTO").alias("p")).where("c IS NOT NULL AND p IS NOT NULL").distinct()
-    wide_ones = owned.groupBy("c").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > wide).select("c", F.lit(True).alias("wide"))
-    owned = owned.join(wide_ones, "c", "left")
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        save_table(df, f"{folder}/{name}", "error")
+        return current.sparkSession.read.parquet(f"{folder}/{name}")
+
+    owned = saved(baskets_by_width(current, wide), "owned")
     of_wide = owned.where("wide").select("c", "p")
 
     group = F.sha2(F.array_join(F.array_sort(F.collect_list(F.when(F.col("wide"), F.col("c").cast("string")))), ","), 256)
-    products = owned.groupBy("p").agg(F.count(F.lit(1)).alias("buyers"), group.alias("g"))
+    products = saved(owned.groupBy("p").agg(F.count(F.lit(1)).alias("buyers"), group.alias("g")), "products")
     group_owners = of_wide.join(products, "p").select("c", "g").distinct()
-    shared = of_wide.join(group_owners, "c").groupBy("p", "g").agg(F.count(F.lit(1)).alias("by_wide"))
+    shared = saved(of_wide.join(group_owners, "c").groupBy("p", "g").agg(F.count(F.lit(1)).alias("by_wide")), "shared")
 
     baskets = owned.where("wide IS NULL").groupBy("c").agg(F.collect_list("p").alias("ps")).where(F.size("ps") > 1)
     pairs = baskets.select(F.explode("ps").alias("p"), "ps").select("p", F.explode("ps").alias("q")).where("p <> q")

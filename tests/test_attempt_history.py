@@ -28,7 +28,7 @@ def test_sums_look_back_to_the_second(spark, days):
     )
 
 
-def test_history_known_before_each_attempt(spark):
+def test_history_known_before_each_attempt(spark, scratch):
     shop = [order("A", client=1), order("B", client=1), order("C", client=None), order("D", client=2), order("D", client=3)]  # whose D is, is unknown
     paid = [
         payment("A", when="2025-06-01T10:00:00"),
@@ -53,10 +53,10 @@ def test_history_known_before_each_attempt(spark):
     }
     features = lambda rows: {(r["id_pedido"], r["data_processamento"], r["status"]): tuple(r)[6:] for r in rows}
     for repeat in (1, 3):
-        rows = attempt_history_features(orders(spark, shop * repeat), payments(spark, paid * repeat)).collect()
+        rows = attempt_history_features(orders(spark, shop * repeat), payments(spark, paid * repeat), f"{scratch}/{repeat}").collect()
         assert len(rows) == len(expected) and features(rows) == expected
     early = [p for p in paid if p[4] and p[4] < "2025-06-15"]
-    assert features(attempt_history_features(orders(spark, shop), payments(spark, early)).collect()).items() <= expected.items()
+    assert features(attempt_history_features(orders(spark, shop), payments(spark, early), f"{scratch}/early").collect()).items() <= expected.items()
 
 
 def companions_by_counting(rows: list[tuple[int | None, str | None]], top: int) -> set[tuple]:
@@ -72,17 +72,17 @@ def companions_by_counting(rows: list[tuple[int | None, str | None]], top: int)
 
 
 @pytest.mark.parametrize("wide", [0, 3, 8, 1000])
-def test_companions_do_not_depend_on_how_wide_customers_are_counted(spark, wide):
+def test_companions_do_not_depend_on_how_wide_customers_are_counted(spark, scratch, wide):
     rng = random.Random(11)
     products = [f"p{i:02}" for i in range(40)]
     bought = [(c, p) for c in (1, 2, 3) for p in rng.sample(products, 25)]  # accounts with most of the catalogue
     bought += [(rng.randint(4, 30), rng.choice(products[:25])) for _ in range(90)]
     bought += [(4, " P01 "), (5, "água"), (6, "ÁGUA"), (5, "só"), (7, "  "), (8, None), (None, "p02"), (99, "alone")]
     shop = orders(spark, [order(f"N{i}", client=c, product=p) for i, (c, p) in enumerate(bought)] * 2)
-    found = product_companions(current_orders(shop), wide=wide, top=3).collect()
+    found = product_companions(current_orders(shop), scratch, wide=wide, top=3).collect()
     assert len(found) == len(set(found)) and set(map(tuple, found)) == companions_by_counting(bought, 3)
 
 
-def test_no_rows(spark):
+def test_no_rows(spark, scratch):
     nothing = orders(spark, []), payments(spark, [])
-    assert attempt_history_features(*nothing).count() == product_companions(current_orders(nothing[0])).count() == 0
+    assert attempt_history_features(*nothing, f"{scratch}/a").count() == product_companions(current_orders(nothing[0]), f"{scratch}/b").count() == 0
