@@ -109,7 +109,8 @@ def parse_order_lines(lines: DataFrame, glob: str = ORDER_FEED_GLOB, good_only:
     """
     t = _order_text(lines, glob)
     if good_only:
-        t = t.where(order_line_problem(F.col("_f")).isNull())
+        # Not a filter, for the reason that _with_problem gives.
+        t = t.select("arquivo", "linha", F.explode(F.when(order_line_problem(F.col("_f")).isNull(), F.array("_f"))).alias("_f"))
     return t.select("arquivo", "linha", *typed_order_fields(F.col("_f")))
 
 
@@ -130,6 +131,16 @@ def order_line_problem(fields: Column) -> Column:
     )
 
 
+def _with_problem(lines: DataFrame, problem: Column) -> DataFrame:
+    """The lines that have a ``problem``, with it as ``motivo``.
+
+    A filter on the reason would be pushed below the parsed value, and Spark would then parse each line again
+    wherever the reason looks at it.  Exploding an array of the reasons found keeps the parsing to once a line.
+    """
+    found = F.filter(F.array(problem), lambda p: p.isNotNull())
+    return lines.select("arquivo", "linha", "texto", F.explode(found).alias("motivo"))
+
+
 def quarantine_order_lines(lines: DataFrame, glob: str = ORDER_FEED_GLOB) -> DataFrame:
     """Data lines of order files that break the order layout, with a reason.
 
@@ -137,11 +148,7 @@ def quarantine_order_lines(lines: DataFrame, glob: str = ORDER_FEED_GLOB) -> Dat
     or a non-empty price, quantity, time or customer field does not parse.
     Output: ``arquivo``, ``linha``, ``texto`` as delivered and ``motivo``.
     """
-    t = _order_text(lines, glob)
-    return (
-        t.select("arquivo", "linha", "texto", order_line_problem(F.col("_f")).alias("motivo"))
-        .where(F.col("motivo").isNotNull())
-    )
+    return _with_problem(_order_text(lines, glob), order_line_problem(F.col("_f")))
 
 
 # -- payments -----------------------------------------------------------------
@@ -269,11 +276,7 @@ def quarantine_payment_lines(lines: DataFrame, glob: str = PAYMENT_FEED_GLOB) ->
     JSON type (a number is fine for ``id_pedido``); ``id_pedido`` or ``status``
     missing or null.  An array is bad when any element is bad.
     """
-    return (
-        with_line_value(lines.where(in_glob(F.col("arquivo"), glob)), "texto")
-        .select("arquivo", "linha", "texto", payment_line_problem(F.col("_v")).alias("motivo"))
-        .where(F.col("motivo").isNotNull())
-    )
+    return _with_problem(with_line_value(lines.where(in_glob(F.col("arquivo"), glob)), "texto"), payment_line_problem(F.col("_v")))
 
 
 # -- delivered files ----------------------------------------------------------

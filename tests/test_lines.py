@@ -157,3 +157,12 @@ def test_values_of_the_wrong_type_and_lines_that_go_on(spark):
 def test_select_feed_files(spark):
     got = {(r.arquivo, r.feed, r.linhas) for r in select_feed_files(_lines(spark, ORDER_LINES), _lines(spark, PAYMENT_LINES)).collect()}
     assert got == {(OF, "pedidos", 8), (PF, "pagamentos", 9)}
+
+
+def test_each_line_is_parsed_once(spark):
+    # A filter on the result would be pushed down, with the parser in it many times.
+    lines = spark.range(3).selectExpr("cast(id AS string) arquivo", "id linha", "cast(id AS string) texto")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(quarantine_payment_lines(lines)).count("parseJson") == 1
+    assert plan(quarantine_order_lines(lines)).count("from_csv") == 1
+    assert plan(parse_order_lines(lines, good_only=True)).count("from_csv") == 1
