@@ -2,8 +2,9 @@
 
 The shop re-sends corrected orders in later files and sometimes repeats rows;
 the provider repeats notifications and re-delivers whole files.  These
-operators collapse such repeats with aggregations only (partial, map-side
-combined), so a hot id never lands whole in one task.
+operators collapse such repeats with aggregations only, which spill and hold
+one row per group at a time.  Payment copies are combined before the shuffle;
+all delivered versions of one order id pass through one task.
 """
 
 from __future__ import annotations
