@@ -36,11 +36,13 @@ def order_history(attempts: DataFrame) -> DataFrame:
     )
 
 
-def attempts_with_customer(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every distinct attempt with an id and a processing time (``_at``, epoch seconds), and the order's ``_customer``."""
+def attempts_with_customer(customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every distinct attempt with an id and a processing time (``_at``, epoch seconds), and its ``_customer``.
+
+    ``customers`` has one row per order id ``_order``.
+    """
     attempts = dedupe_payments(payments).select(*PAYMENT_IDENTITY, F.unix_seconds(parse_feed_time("data_processamento")).alias("_at"))
     attempts = attempts.where(F.col("id_pedido").isNotNull() & F.col("_at").isNotNull())
-    customers = current_orders(orders).select(F.col("ID_PEDIDO").alias("_order"), F.col("ID_CLIENTE").alias("_customer"))
     return attempts.join(customers, attempts["id_pedido"] == customers["_order"], "left").drop("_order")
 
 
@@ -49,11 +51,14 @@ def attempt_history_features(orders: DataFrame, payments: DataFrame, folder: str
 
     Counts for the order reach back without limit, for the customer 30 days, and the method's approval rate 24
     hours.  The customer's are NULL when the order or its customer is unknown, the rate when there is
-    nothing to take it from.  The attempts are resolved once and written to the new folder ``folder``, since
-    each kind of history reads them.
+    nothing to take it from.  Orders and attempts are resolved once and written to the new folder
+    ``folder``, since each kind of history reads them.
     """
-    save_table(attempts_with_customer(orders, payments), folder, "error")
-    attempts = payments.sparkSession.read.parquet(folder)
+    read = payments.sparkSession.read
+    # Read back, the orders' customers join by broadcast when few, else by a shuffle in which Spark can split a hot order.
+    save_table(current_orders(orders).select(F.col("ID_PEDIDO").alias("_order"), F.col("ID_CLIENTE").alias("_customer")), f"{folder}/customers", "error")
+    save_table(attempts_with_customer(read.parquet(f"{folder}/customers"), payments), f"{folder}/attempts", "error")
+    attempts = read.parquet(f"{folder}/attempts")
 
     counted = attempts.where("_customer IS NOT NULL").select("_customer", "_at", F.lit(1).alias("_n"), F.when(~F.col("status"), 1).otherwise(0).alias("_declined"))
     of_customer = sums_before(counted, ["_customer"], "_at", ["_n", "_declined"], CUSTOMER_DAYS).select(
