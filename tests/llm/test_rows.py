@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from orderlens.llm import bpe, chat, language_id, mixing, simhash, warc
+from orderlens.llm import bpe, chat, language_id, mixing, simhash, toxicity, warc
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +119,7 @@ def test_damaged_records_are_refused():
     for damaged in (whole[:-5], whole.replace(b"hello", b"hullo"), whole.replace(b"WARC/1.1", b"WARK/1.1"), whole.replace(b"WARC-Date", b"Date")):
         with pytest.raises(ValueError):
             warc.parse_record(damaged)
+
+
+def test_toxic_entries_do_not_begin_alike():
+    assert toxicity._apart(["worth", "worthless", "wo", "clown", "worst"]) == ["worth", "clown", "worst"]

@@ -157,3 +157,17 @@ def test_odd_texts_have_a_language_and_scores(spark, docs):
     assert {r.f.lang for r in docs.select(language_id.identify(F.col("text"), nothing).alias("f")).collect()} == {"und"}
     plain = toxicity.fit_toxicity(docs.select(F.col("doc_id").alias("id"), "text", F.lit(0).alias("toxic")))
     assert all(0 <= r.score <= 1 for r in toxicity.toxicity(docs, "text", plain).collect())
+
+
+def test_toxicity_knows_unseen_forms_of_toxic_words(spark):
+    # Words made up for the test: "zorblig" marks toxic texts, always with another ending.
+    usual = [f"mild{a}en calm{b}er words" for a in "abcdefgh" for b in "stuvwxyz"]
+    rows = [(f"{text} zorblig{text[4]}{text[12]} zorblig{text[12]}{text[4]}" if i % 2 else text, i % 2) for i, text in enumerate(usual)]
+    # Copies of one toxic text don't make its other words toxic.
+    rows += [("kopra limsu tervo wandi zorbligaa", 1)] * 40
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    assert toxicity.telling_beginnings(labelled) == ["zorblig"]
+    model = toxicity.fit_toxicity(labelled)
+    texts = ["calmser zorbligxqw mildaen zorbligqq words", "calmser mildaen words", "", None]
+    scored = toxicity.toxicity(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string"), "text", model)
+    assert [r.predicted for r in scored.orderBy("id").collect()] == [1, 0, 0, 0]
