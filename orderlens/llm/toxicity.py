@@ -117,7 +117,7 @@ def telling_beginnings(docs: DataFrame, limit: int = 20_000, least: float = 20.0
     counted = (F.sum("x").alias("x"), F.sum("y").alias("y"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))
     texts = docs.select(F.col("toxic").alias("x"), (1 - F.col("toxic")).alias("y"), words.alias("word")).withColumn("before", F.concat(F.array(F.lit("")), "word"))
-    pairs = texts.select("x", "y", F.inline(F.array_distinct(F.arrays_zip("word", "before")))).filter(F.length("word") >= SHORTEST_ENTRY)
+    pairs = texts.select("x", "y", F.inline(F.arrays_zip("word", "before"))).filter(F.length("word") >= SHORTEST_ENTRY)
     known = pairs.groupBy("word", "before").agg(F.max("x").alias("x"), F.sum("y").alias("y")).groupBy("word").agg(*counted)
     lengths = F.sequence(F.lit(SHORTEST_ENTRY), F.least(F.length("word"), F.lit(LONGEST_ENTRY)))
     counts = known.select("x", "y", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("entry")).groupBy("entry").agg(*counted)
