@@ -1,41 +1,74 @@
-"""Sums over the time just before each row, for keys of any size.
+"""Sums over the time before each row, for keys of any size.
 
-A window ``PARTITION BY key ORDER BY time RANGE ...`` sends all rows of a key to one task, and a payment
-method or a guest account can hold a large share of the data.  :func:`sums_before` looks back a whole number of
-days, which splits the frame into three parts: the days strictly inside it, for which one total a day is
-enough, and its two ends, which lie in two known days.  Those two days of one key are the largest group.
+A window ``PARTITION BY key ORDER BY time`` sends all rows of a key to one task, and a payment method or a
+guest account can hold a large share of the data.  The keys that do are therefore cut into hours, and what
+the hours before add is summed up apart, from one row an hour.
+
+A frame of the last so many days is not summed up again for each row, whose cost would grow with the square
+of the rows in it.  A row's values are added at its time and taken off again when it leaves the frame, so one running
+sum serves every row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.sequence import DAY_SECONDS
 
+SPAN_SECONDS = 3600
+
+
+def frequent(df: DataFrame, key: str) -> Column:
+    """Whether ``key`` seems to hold a hundredth of the rows or more; true for NULL.
+
+    Judged by a sample: this only tells :func:`running_before` which keys to cut up, and never changes its result.
+    """
+    found = df.select(key).dropna().sample(0.01, seed=1).freqItems([key], 0.01).first()[0]
+    return F.coalesce(F.col(key).isin(found or []), F.lit(True))
+
+
+def running_before(
+    rows: DataFrame, history: DataFrame, key: str, at: str, values: Sequence[str], days: int | None = None, spread: Column | None = None, latest: str | None = None
+) -> DataFrame:
+    """``rows`` with each of ``values`` replaced by its sum over the key's earlier rows, at most ``days`` days back.
+
+    ``at`` holds whole epoch seconds.  Rows of the same second do not count for each other; a row exactly
+    ``days`` days back does.  ``history`` holds the same rows before anything was added to them, and is read for
+    ``key``, ``at`` and ``values`` alone.  Keys for which ``spread`` is true (all by default) are cut into hours; a NULL
+    key must be among these, and gets no meaningful sums: give a structure that holds the key where NULL is one like any other.
+    ``latest`` names a new column for the time of the latest earlier row, however far back.
+    """
+    hour = F.floor(F.col(at) / SPAN_SECONDS)
+    span = hour if spread is None else F.when(spread, hour)
+    # Rows are sorted by the first of these, so it is the one with more values.
+    part = ["_span", key] if spread is None else [key, "_span"]
+    moves, events = history.select(key, at, *values), rows.withColumn("_left", F.lit(False))
+    if days is not None:
+        left = moves.select(key, (F.col(at) + days * DAY_SECONDS).alias(at), *[(-F.col(v)).alias(v) for v in values])
+        moves, events = moves.unionByName(left), events.unionByName(left.withColumn("_left", F.lit(True)), allowMissingColumns=True)
+
+    found = {v: F.sum(v) for v in values} | ({latest: F.max(at)} if latest else {})
+    in_span = Window.partitionBy(*part).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    kept = [c for c in rows.columns if c not in values]
+    inside = events.withColumn("_span", span).select(*kept, "_span", "_left", *[f.over(in_span).alias(c) for c, f in found.items()]).where("NOT _left")
+
+    totals = moves.withColumn("_span", span).where(F.col("_span").isNotNull() & F.col(key).isNotNull()).groupBy(key, "_span").agg(*[f.alias(c) for c, f in found.items()])
+    spans_before = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col(key).alias("_of"), F.col("_span").alias("_from"), *[(F.max if c == latest else F.sum)(c).over(spans_before).alias(f"_before_{c}") for c in found]
+    )
+    both = inside.join(offsets, (F.col(key) == F.col("_of")) & (F.col("_span") == F.col("_from")), "left")
+    sums = [(F.coalesce(v, F.lit(0)) + F.coalesce(f"_before_{v}", F.lit(0))).alias(v) for v in values]
+    return both.select(*kept, *sums, *([F.coalesce(latest, f"_before_{latest}").alias(latest)] if latest else []))
+
 
 def sums_before(df: DataFrame, keys: Sequence[str], at: str, values: Sequence[str], days: int) -> DataFrame:
     """Per key and time, the sums of ``values`` over the key's earlier rows, at most ``days`` days back.
 
-    ``at`` holds whole epoch seconds.  Rows of the same second do not count for each other; a row exactly
-    ``days`` days back does.  NULL keys are keys like any other.  Returns one row for each (keys, ``at``), with
-    zero where nothing came before.
+    As :func:`running_before`, but with NULL keys like any other, and one row for each (keys, ``at``).
     """
-    day = F.floor(F.col(at) / DAY_SECONDS)
-    seconds = df.groupBy(*keys, at).agg(*[F.sum(v).alias(v) for v in values])
-    # A second takes part in its own day and in the day whose frames begin within it.
-    ends = Window.partitionBy(*keys, "_day").orderBy(at).rangeBetween(-days * DAY_SECONDS, -1)
-    near = seconds.withColumn("_day", F.explode(F.array(day, day + days))).select(*keys, at, "_day", *[F.sum(v).over(ends).alias(v) for v in values])
-    near = near.where(F.col("_day") == day)
-    total = {v: F.coalesce(v, F.lit(0)) for v in values}
-    if days > 1:
-        # One row a day and key.
-        inside = Window.partitionBy(*keys).orderBy("_day").rangeBetween(1 - days, -1)
-        daily = seconds.groupBy(*keys, day.alias("_day")).agg(*[F.sum(v).alias(v) for v in values])
-        whole = daily.select(*[F.col(k).alias(f"_in_{k}") for k in [*keys, "_day"]], *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])
-        near = near.join(whole, reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in [*keys, "_day"]]))
-        total = {v: c + F.coalesce(f"_in_{v}", F.lit(0)) for v, c in total.items()}
-    return near.select(*keys, at, *[c.alias(v) for v, c in total.items()])
+    rows = df.select(F.struct(*keys).alias("_key"), at, *values)
+    return running_before(rows, rows, "_key", at, values, days).select("_key.*", at, *values).distinct()

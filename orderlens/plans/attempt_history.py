@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.timeutil import parse_feed_time
-from orderlens.operators.lookback import sums_before
-from orderlens.operators.sequence import DAY_SECONDS, ordered_scan
+from orderlens.operators.lookback import frequent, running_before
 from orderlens.operators.versions import current_orders, dedupe_payments
 from orderlens.sources.schemas import PAYMENT_IDENTITY
 from orderlens.sources.sinks import save_table
@@ -20,22 +19,6 @@ CUSTOMER_DAYS = 30
 METHOD_DAYS = 1
 
 
-def order_history(attempts: DataFrame) -> DataFrame:
-    """Per order id and second ``_at`` with an attempt: earlier attempts, earlier declines and hours since the latest.
-
-    ``_n`` and ``_declined`` count the attempts of that second itself.
-    """
-    seconds = attempts.groupBy("id_pedido", "_at").agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("status")).alias("_declined"))
-    scanned = ordered_scan(seconds, ["id_pedido"], ["_at"], F.floor(F.col("_at") / DAY_SECONDS), carry=["_at"], running=["_n", "_declined"])
-    return scanned.select(
-        F.col("id_pedido").alias("_id"),
-        F.col("_at").alias("_second"),
-        (F.col("_run__n") - F.col("_n")).alias("tentativas"),
-        (F.col("_run__declined") - F.col("_declined")).alias("recusas"),
-        ((F.col("_at") - F.col("_prev__at")) / 3600).alias("horas_desde_ultima"),
-    )
-
-
 def attempts_with_customer(customers: DataFrame, payments: DataFrame) -> DataFrame:
     """Every distinct attempt with an id and a processing time (``_at``, epoch seconds), and its ``_customer``.
 
@@ -58,27 +41,23 @@ def attempt_history_features(orders: DataFrame, payments: DataFrame, folder: str
     # Read back, the orders' customers join by broadcast when few, else by a shuffle in which Spark can split a hot order.
     save_table(current_orders(orders).select(F.col("ID_PEDIDO").alias("_order"), F.col("ID_CLIENTE").alias("_customer")), f"{folder}/customers", "error")
     save_table(attempts_with_customer(read.parquet(f"{folder}/customers"), payments), f"{folder}/attempts", "error")
-    attempts = read.parquet(f"{folder}/attempts")
-
-    counted = attempts.where("_customer IS NOT NULL").select("_customer", "_at", F.lit(1).alias("_n"), F.when(~F.col("status"), 1).otherwise(0).alias("_declined"))
-    of_customer = sums_before(counted, ["_customer"], "_at", ["_n", "_declined"], CUSTOMER_DAYS).select(
-        F.col("_customer").alias("_c"),
-        F.col("_at").alias("_c_at"),
-        F.col("_n").alias("cliente_tentativas_30d"),
-        F.col("_declined").alias("cliente_recusas_30d"),
+    one, declined = F.lit(1).cast("long"), F.when(~F.col("status"), 1).otherwise(0).cast("long")
+    of_order, of_customer, of_method = ["tentativas", "recusas"], ["cliente_tentativas_30d", "cliente_recusas_30d"], ["_judged", "_approved"]
+    attempts = read.parquet(f"{folder}/attempts").select(
+        "*",
+        F.struct("forma_pagamento").alias("_method"),
+        *[c.alias(name) for names in (of_order, of_customer) for name, c in zip(names, (one, declined))],
+        F.col("status").isNotNull().cast("long").alias("_judged"),
+        F.coalesce(F.col("status").cast("long"), F.lit(0)).alias("_approved"),
     )
 
-    approved = F.coalesce(F.col("status").cast("int"), F.lit(0))
-    judged = attempts.select("forma_pagamento", "_at", F.col("status").isNotNull().cast("int").alias("_judged"), approved.alias("_approved"))
-    of_method = sums_before(judged, ["forma_pagamento"], "_at", ["_judged", "_approved"], METHOD_DAYS).select(
-        F.col("forma_pagamento").alias("_m"),
-        F.col("_at").alias("_m_at"),
+    full = running_before(attempts, attempts, "id_pedido", "_at", of_order, spread=frequent(attempts, "id_pedido"), latest="_latest")
+    full = running_before(full, attempts, "_customer", "_at", of_customer, CUSTOMER_DAYS, frequent(attempts, "_customer"))
+    full = running_before(full, attempts, "_method", "_at", of_method, METHOD_DAYS)
+    return full.select(
+        *PAYMENT_IDENTITY,
+        *of_order,
+        ((F.col("_at") - F.col("_latest")) / 3600).alias("horas_desde_ultima"),
+        *[F.when(F.col("_customer").isNotNull(), F.col(c)).alias(c) for c in of_customer],
         F.when(F.col("_judged") > 0, F.col("_approved") / F.col("_judged")).alias("metodo_aprovacao_24h"),
     )
-
-    # Joined on the second as well as the key, so a hot key is spread over the tasks.
-    of_order = order_history(attempts)
-    full = attempts.join(of_order, (F.col("id_pedido") == F.col("_id")) & (F.col("_at") == F.col("_second")))
-    full = full.join(of_customer, (F.col("_customer") == F.col("_c")) & (F.col("_at") == F.col("_c_at")), "left")
-    full = full.join(of_method, F.col("forma_pagamento").eqNullSafe(F.col("_m")) & (F.col("_at") == F.col("_m_at")))
-    return full.select(*PAYMENT_IDENTITY, "tentativas", "recusas", "horas_desde_ultima", "cliente_tentativas_30d", "cliente_recusas_30d", "metodo_aprovacao_24h")

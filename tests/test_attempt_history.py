@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlens.operators.lookback import sums_before
+from orderlens.operators.lookback import running_before, sums_before
 from orderlens.operators.versions import current_orders
 from orderlens.plans.attempt_history import attempt_history_features
 from orderlens.plans.companions import product_companions
@@ -28,6 +30,27 @@ def test_sums_look_back_to_the_second(spark, days):
     )
 
 
+def test_no_frame_is_summed_up_again_for_each_row(spark):
+    rows = spark.createDataFrame([("a", DAY, 1)], "k string, t long, v long")
+    plan = sums_before(rows, ["k"], "t", ["v"], 30)._jdf.queryExecution().executedPlan().toString().lower()
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", plan)
+    assert frames and all(start.startswith("unboundedpreceding") for start in frames)
+
+
+@pytest.mark.parametrize("days", [None, 1])
+def test_keys_in_one_piece_or_cut_into_hours(spark, days):
+    rng = random.Random(5)
+    data = [(i, rng.choice("ab"), rng.randint(0, 60) * 1800 + rng.choice([-1, 0, 1]) + DAY, rng.randint(0, 3)) for i in range(200)]
+    rows = spark.createDataFrame(data, "i long, k string, t long, v long")
+    found = running_before(rows, rows, "k", "t", ["v"], days, spread=F.col("k") == "a", latest=None if days else "last").collect()
+    expected = set()
+    for i, k, t, _ in data:
+        before = [(t2, v) for _, k2, t2, v in data if k2 == k and t2 < t]
+        total = sum(v for t2, v in before if days is None or t2 >= t - days * DAY)
+        expected.add((i, k, t, total) if days else (i, k, t, total, max((t2 for t2, _ in before), default=None)))
+    assert len(found) == len(data) and set(map(tuple, found)) == expected
+
+
 def test_history_known_before_each_attempt(spark, scratch):
     shop = [order("A", client=1), order("B", client=1), order("C", client=None), order("D", client=2), order("D", client=3)]  # whose D is, is unknown
     paid = [
