@@ -36,7 +36,8 @@ SHORTEST_ENTRY, LONGEST_ENTRY = 3, 12
 # A window counts at each of these shares of its bytes that the toxic dictionary saves.
 SAVED = (0.3, 0.4, 0.45, 0.5, 0.55, 0.6, 0.65, 0.7)
 FEATURES = [*(f"number_{i}" for i in range(len(SAVED))), *(f"share_{i}" for i in range(len(SAVED))), "length"]
-KNOWN_WORDS = 1_000_000
+# A Python worker remembers so many words, in some 60 MB; every core of an executor has a worker of its own.
+KNOWN_WORDS = 300_000
 _WINDOW = re.compile(r"\w+")
 
 
@@ -84,9 +85,9 @@ class Distances:
         return [*np.log1p(numbers), *np.sqrt(numbers / max(len(words), 1)), np.log1p(len(words))]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def distances(toxic: tuple[str, ...], ordinary: tuple[str, ...]) -> Distances:
-    """The comparison with these dictionaries, kept while the Python worker lives."""
+    """The comparison with these dictionaries, kept until the Python worker meets others."""
     return Distances(toxic, ordinary)
 
 

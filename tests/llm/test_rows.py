@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -123,3 +124,17 @@ def test_damaged_records_are_refused():
 
 def test_toxic_entries_do_not_begin_alike():
     assert toxicity._apart(["worth", "worthless", "wo", "clown", "worst"]) == ["worth", "clown", "worst"]
+
+
+def test_remembered_words_take_little_memory():
+    tracemalloc.start()
+    try:
+        for toxic in ("worthless", "clown"):
+            compare = toxicity.distances((toxic,), ("the",))
+            compare.saved = lambda word: 0.0
+            for start in range(0, 600_000, 1000):
+                compare.signs(" ".join(f"word{i}" for i in range(start, start + 1000)))
+        assert tracemalloc.get_traced_memory()[0] < 60e6
+    finally:
+        tracemalloc.stop()
+        toxicity.distances.cache_clear()
