@@ -5,8 +5,8 @@ guest account can hold a large share of the data.  The keys that do are therefor
 the hours before add is summed up apart, from one row an hour.
 
 A frame of the last so many days is not summed up again for each row, whose cost would grow with the square
-of the rows in it.  A row's values are added at its time and taken off again when it leaves the frame, so one running
-sum serves every row.
+of the rows in it.  It is the difference of two running sums: up to the row, and up to the frame's begin.  For a key cut
+into hours the begin lies in another hour, so there a row's values are taken off again when it leaves the frame.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from orderlens.operators.sequence import DAY_SECONDS
 
@@ -27,7 +28,7 @@ def frequent(df: DataFrame, key: str) -> Column:
     Judged by a sample: this only tells :func:`running_before` which keys to cut up, and never changes its result.
     """
     found = df.select(key).dropna().sample(0.01, seed=1).freqItems([key], 0.01).first()[0]
-    return F.coalesce(F.col(key).isin(found or []), F.lit(True))
+    return F.col(key).isNull() | F.col(key).isin(found or [])
 
 
 def running_before(
@@ -45,23 +46,33 @@ def running_before(
     span = hour if spread is None else F.when(spread, hour)
     # Rows are sorted by the first of these, so it is the one with more values.
     part = ["_span", key] if spread is None else [key, "_span"]
-    moves, events = history.select(key, at, *values), rows.withColumn("_left", F.lit(False))
+    events = rows.withColumn("_left", F.lit(False))
+    cut = history.select(key, at, *values).withColumn("_span", span).where(F.col("_span").isNotNull() & F.col(key).isNotNull())
     if days is not None:
-        left = moves.select(key, (F.col(at) + days * DAY_SECONDS).alias(at), *[(-F.col(v)).alias(v) for v in values])
-        moves, events = moves.unionByName(left), events.unionByName(left.withColumn("_left", F.lit(True)), allowMissingColumns=True)
+        left = cut.select(key, (F.col(at) + days * DAY_SECONDS).alias(at), *[(-F.col(v)).alias(v) for v in values], F.lit(True).alias("_left"))
+        events = events.unionByName(left, allowMissingColumns=True)
 
-    found = {v: F.sum(v) for v in values} | ({latest: F.max(at)} if latest else {})
-    in_span = Window.partitionBy(*part).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
-    kept = [c for c in rows.columns if c not in values]
-    inside = events.withColumn("_span", span).select(*kept, "_span", "_left", *[f.over(in_span).alias(c) for c, f in found.items()]).where("NOT _left")
+    def earlier(window: WindowSpec, reach: int | None) -> dict[str, Column]:
+        """The sums over the rows before, at most ``reach`` back."""
+        total = lambda v, end: F.coalesce(F.sum(v).over(window.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+        return {v: total(v, -1) - total(v, -1 - reach) if reach else total(v, -1) for v in values}
 
-    totals = moves.withColumn("_span", span).where(F.col("_span").isNotNull() & F.col(key).isNotNull()).groupBy(key, "_span").agg(*[f.alias(c) for c, f in found.items()])
-    spans_before = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col(key).alias("_of"), F.col("_span").alias("_from"), *[(F.max if c == latest else F.sum)(c).over(spans_before).alias(f"_before_{c}") for c in found]
-    )
+    kept = [c for c in rows.columns if c not in values]
+    in_span = Window.partitionBy(*part).orderBy(at)
+    # No frame begins in the hour of its row, so without whole keys there is nothing to take off.
+    inside = earlier(in_span, days * DAY_SECONDS if days and spread is not None else None)
+    hours = Window.partitionBy(key).orderBy("_span")
+    before = earlier(hours, days * DAY_SECONDS // SPAN_SECONDS if days else None)
+    totals = {v: F.sum(v) for v in values}
+    if latest:
+        totals[latest] = F.max(at)
+        inside[latest] = F.max(at).over(in_span.rangeBetween(Window.unboundedPreceding, -1))
+        before[latest] = F.max(latest).over(hours.rangeBetween(Window.unboundedPreceding, -1))
+    inside = events.withColumn("_span", span).select(*kept, "_span", "_left", *[c.alias(name) for name, c in inside.items()]).where("NOT _left")
+    offsets = cut.groupBy(key, "_span").agg(*[c.alias(name) for name, c in totals.items()])
+    offsets = offsets.select(F.col(key).alias("_of"), F.col("_span").alias("_from"), *[c.alias(f"_before_{name}") for name, c in before.items()])
     both = inside.join(offsets, (F.col(key) == F.col("_of")) & (F.col("_span") == F.col("_from")), "left")
-    sums = [(F.coalesce(v, F.lit(0)) + F.coalesce(f"_before_{v}", F.lit(0))).alias(v) for v in values]
+    sums = [(F.col(v) + F.coalesce(f"_before_{v}", F.lit(0))).alias(v) for v in values]
     return both.select(*kept, *sums, *([F.coalesce(latest, f"_before_{latest}").alias(latest)] if latest else []))
 
 

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookback import running_before, sums_before
+from orderlens.operators.lookback import frequent, running_before, sums_before
 from orderlens.operators.versions import current_orders
 from orderlens.plans.attempt_history import attempt_history_features
 from orderlens.plans.companions import product_companions
@@ -37,6 +37,18 @@ def test_no_frame_is_summed_up_again_for_each_row(spark):
     assert frames and all(start.startswith("unboundedpreceding") for start in frames)
 
 
+def test_only_keys_cut_into_hours_are_sorted_twice(spark):
+    rows = spark.createDataFrame([("a", DAY, 1), ("b", DAY, 1), (None, DAY, 1)], "k string, t long, v long")
+    left = running_before(rows, rows, "k", "t", ["v"], 1, spread=F.lit(False))
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and left.count() == 3
+
+
+def test_missing_keys_are_always_cut_into_hours(spark):
+    rows = spark.createDataFrame([(None,), ("a",)], "k string")
+    assert {r.k: r.cut for r in rows.select("k", frequent(rows, "k").alias("cut")).collect()} == {None: True, "a": False}
+
+
 @pytest.mark.parametrize("days", [None, 1])
 def test_keys_in_one_piece_or_cut_into_hours(spark, days):
     rng = random.Random(5)
